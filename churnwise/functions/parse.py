@@ -65,7 +65,7 @@ def parse_date(text) -> Column:
     """A real calendar day written as yyyy-MM-dd, optionally followed by HH:mm:ss."""
     text = col_(text)
     return F.coalesce(
-        F.try_to_date(text, F.lit(DATE_FORMATS[0])),
+        F.try_to_date(text, DATE_FORMATS[0]),
         F.to_date(F.try_to_timestamp(text, F.lit(DATE_FORMATS[1]))),
     )
 

@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import alerts, reports
+from churnwise.operators import ingest as ing
 from churnwise.operators import signals as sig
 from churnwise.plans.context import gold, ordered_gold, run_path, silver, to_date, write_and_read
-from churnwise.sources.tables import read_routes
+from churnwise.plans import ingest_run, refresh
+from churnwise.plans.warehouse import Warehouse
+from churnwise.session import new_run_dir
+from churnwise.sources.feeds import ACCOUNT_FEED, CONTRACT_FEED, EVENT_FEED, FEEDS, TICKET_FEED, read_feed
+from churnwise.sources.tables import Bronze, read_bronze, read_routes
 
 # --- silver -----------------------------------------------------------------
 
@@ -131,3 +136,144 @@ def export_portfolios(spark: SparkSession, data_dir: str, as_of=None, out_dir: s
     """Write one portfolio dataset per report and return them read back."""
     target = out_dir or run_path(spark, "exports", "portfolios")
     return alerts.export_portfolios(spark, gold(spark, data_dir, as_of), target)
+
+
+# --- feeds and ingest -------------------------------------------------------------
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> dict:
+    return {spec.feed: read_feed(spark, data_dir, spec) for spec in FEEDS}
+
+
+def _bronze_tables(spark: SparkSession, data_dir: str) -> dict:
+    return {spec.table: read_bronze(spark, data_dir, spec.table) for spec in FEEDS}
+
+
+def _conform(spark, data_dir, spec):
+    return ing.conform(read_feed(spark, data_dir, spec), spec)
+
+
+def conform_account_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _conform(spark, data_dir, ACCOUNT_FEED)
+
+
+def conform_contract_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _conform(spark, data_dir, CONTRACT_FEED)
+
+
+def conform_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _conform(spark, data_dir, EVENT_FEED)
+
+
+def conform_ticket_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _conform(spark, data_dir, TICKET_FEED)
+
+
+def _union_all(frames):
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def feed_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _union_all([ing.key_violations(read_feed(spark, data_dir, s), s) for s in FEEDS])
+
+
+def feed_required_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _union_all([ing.required_nulls(read_feed(spark, data_dir, s), s) for s in FEEDS])
+
+
+def feed_type_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _union_all([ing.type_failures(read_feed(spark, data_dir, s), s) for s in FEEDS])
+
+
+def _ingested_accounts(spark, data_dir, loaded_at=None):
+    load = ingest_run.load_feed(
+        read_feed(spark, data_dir, ACCOUNT_FEED), ACCOUNT_FEED, read_bronze(spark, data_dir, "crm_accounts"), None, loaded_at
+    )
+    return load.result()
+
+
+def orphan_contracts(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Contract feed lines naming an account unknown after the account feed."""
+    conformed = _conform(spark, data_dir, CONTRACT_FEED)
+    return ing.orphans(conformed, CONTRACT_FEED, _ingested_accounts(spark, data_dir, loaded_at)).select(
+        "file_name", "line_no", "contract_id", "account_id"
+    )
+
+
+def _write_table(spark, df, job, name):
+    return write_and_read(spark, df, run_path(spark, job, name))
+
+
+def ingest_account_feed(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Validate and upsert the account feed; write and return bronze crm_accounts."""
+    return _write_table(spark, _ingested_accounts(spark, data_dir, loaded_at), "bronze", "crm_accounts")
+
+
+def _ingest_one(spark, data_dir, spec, loaded_at=None):
+    accounts = _ingested_accounts(spark, data_dir, loaded_at) if spec.parent else None
+    load = ingest_run.load_feed(read_feed(spark, data_dir, spec), spec, read_bronze(spark, data_dir, spec.table), accounts, loaded_at)
+    return load
+
+
+def ingest_contract_feed(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Validate (foreign key included) and upsert the contract feed; write bronze crm_contracts."""
+    return _write_table(spark, _ingest_one(spark, data_dir, CONTRACT_FEED, loaded_at).result(), "bronze", "crm_contracts")
+
+
+def ingest_event_feed(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Validate and upsert the event feed; write bronze user_activity_events."""
+    return _write_table(spark, _ingest_one(spark, data_dir, EVENT_FEED, loaded_at).result(), "bronze", "user_activity_events")
+
+
+def ingest_ticket_feed(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Validate and upsert the ticket feed; write bronze support_tickets."""
+    return _write_table(spark, _ingest_one(spark, data_dir, TICKET_FEED, loaded_at).result(), "bronze", "support_tickets")
+
+
+def _seeded_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    wh = Warehouse(spark, new_run_dir(spark, job))
+    refresh.seed_bronze(wh, data_dir)
+    return wh
+
+
+def ingest_feeds(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Load all four feeds into a warehouse's bronze layer; return the per-file ledger."""
+    wh = _seeded_warehouse(spark, data_dir, "ingest")
+    return ingest_run.ingest_to_warehouse(spark, wh, _feeds(spark, data_dir), "ingest", loaded_at)
+
+
+def feed_change_summary(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Keys inserted, changed and unchanged by each accepted feed file."""
+    parts = []
+    accounts_after = None
+    for spec in FEEDS:
+        parent = accounts_after if spec.parent else None
+        load = ingest_run.load_feed(read_feed(spark, data_dir, spec), spec, read_bronze(spark, data_dir, spec.table), parent, loaded_at)
+        if spec is ACCOUNT_FEED:
+            accounts_after = load.result()
+        parts.append(load.changes())
+    return _union_all(parts)
+
+
+def refresh_layers(spark: SparkSession, data_dir: str, as_of=None, scored_at=None) -> DataFrame:
+    """Rebuild and write the four silver tables and gold; one row per table."""
+    wh = _seeded_warehouse(spark, data_dir, "refresh")
+    return refresh.refresh_layers(spark, wh, as_of, scored_at)
+
+
+def daily_churn_run(spark: SparkSession, data_dir: str, as_of=None, loaded_at=None, scored_at=None, manager_email=None) -> DataFrame:
+    """Ingest feeds, refresh silver and gold, write outbox and exports; return gold."""
+    wh = _seeded_warehouse(spark, data_dir, "daily")
+    return refresh.daily_churn_run(spark, wh, _feeds(spark, data_dir), read_routes(spark, data_dir), as_of, loaded_at, scored_at, manager_email)
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str, as_of=None, loaded_at=None, scored_at=None) -> DataFrame:
+    """Stop a daily run after ingest, resume it, and report how often each file was applied."""
+    wh = _seeded_warehouse(spark, data_dir, "resume")
+    feeds, routes = _feeds(spark, data_dir), read_routes(spark, data_dir)
+    refresh.daily_churn_run(spark, wh, feeds, routes, as_of, loaded_at, scored_at, stop_after="ingest")
+    refresh.daily_churn_run(spark, wh, feeds, routes, as_of, loaded_at, scored_at)
+    return refresh.applied_files(wh)
