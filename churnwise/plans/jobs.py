@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import alerts, reports
+from churnwise.operators import analytics as an
+from churnwise.operators import families as fam
+from churnwise.operators import history as hist
+from churnwise.operators import quality as qa
 from churnwise.operators import ingest as ing
 from churnwise.operators import signals as sig
 from churnwise.plans.context import gold, ordered_gold, run_path, silver, to_date, write_and_read
 from churnwise.plans import ingest_run, refresh
 from churnwise.plans.warehouse import Warehouse
-from churnwise.session import new_run_dir
+from churnwise.operators.silver import matched_events
+from churnwise.session import checkpoint_dir, new_run_dir
 from churnwise.sources.feeds import ACCOUNT_FEED, CONTRACT_FEED, EVENT_FEED, FEEDS, TICKET_FEED, read_feed
 from churnwise.sources.tables import Bronze, read_bronze, read_routes
 
@@ -277,3 +282,155 @@ def resume_after_stop(spark: SparkSession, data_dir: str, as_of=None, loaded_at=
     refresh.daily_churn_run(spark, wh, feeds, routes, as_of, loaded_at, scored_at, stop_after="ingest")
     refresh.daily_churn_run(spark, wh, feeds, routes, as_of, loaded_at, scored_at)
     return refresh.applied_files(wh)
+
+
+# --- analytics -------------------------------------------------------------------
+
+
+def account_360(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    s = silver(spark, data_dir, as_of)
+    return an.account_360(s.accounts, s.contracts, s.events, s.tickets, to_date(as_of))
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    s = silver(spark, data_dir, as_of)
+    return an.dormant_accounts(s.accounts, s.events, to_date(as_of))
+
+
+def contract_owner_mismatch(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    s = silver(spark, data_dir, as_of)
+    return an.contract_owner_mismatch(s.contracts, s.accounts)
+
+
+def expiring_contracts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    s = silver(spark, data_dir, as_of)
+    return an.expiring_contracts(s.contracts, s.accounts)
+
+
+def overdue_arr_by_owner(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    s = silver(spark, data_dir, as_of)
+    return an.overdue_arr_by_owner(s.contracts, s.accounts)
+
+
+def mrr_arr_gap(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    s = silver(spark, data_dir, as_of)
+    return an.mrr_arr_gap(s.accounts, s.contracts, to_date(as_of))
+
+
+def renewal_calendar(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.renewal_calendar(silver(spark, data_dir, as_of).contracts, to_date(as_of))
+
+
+def engagement_weekly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.engagement_weekly(silver(spark, data_dir, as_of).events)
+
+
+def platform_usage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.platform_usage(silver(spark, data_dir, as_of).events)
+
+
+def feature_adoption(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.feature_adoption(silver(spark, data_dir, as_of).events, to_date(as_of))
+
+
+def top_orgs_by_activity(spark: SparkSession, data_dir: str, as_of=None, k: int = 20) -> DataFrame:
+    return an.top_orgs_by_activity(silver(spark, data_dir, as_of).events, to_date(as_of), k)
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.user_retention_cohorts(silver(spark, data_dir, as_of).events)
+
+
+def event_retry_duplicates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    d = to_date(as_of)
+    b = Bronze(spark, data_dir)
+    s = silver(spark, data_dir, d)
+    return an.event_retry_duplicates(matched_events(b.events, s.accounts, d), s.events)
+
+
+def ticket_backlog_aging(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.ticket_backlog_aging(silver(spark, data_dir, as_of).tickets, to_date(as_of))
+
+
+def agent_csat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.agent_csat(silver(spark, data_dir).tickets)
+
+
+def category_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.category_resolution_times(silver(spark, data_dir).tickets)
+
+
+def reopen_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.reopen_rate_by_category(silver(spark, data_dir).tickets)
+
+
+def approx_active_users(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.approx_active_users(silver(spark, data_dir, as_of).events, to_date(as_of))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.duration_quantiles(silver(spark, data_dir, as_of).events)
+
+
+def approx_top_orgs(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return an.heavy_hitter_orgs(silver(spark, data_dir, as_of).events)
+
+
+# --- data quality ------------------------------------------------------------------
+
+
+def junk_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bronze(spark, data_dir)
+    return qa.junk_value_profile(
+        {"crm_accounts": b.accounts, "crm_contracts": b.contracts, "user_activity_events": b.events, "support_tickets": b.tickets}
+    )
+
+
+def silver_rejects(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Quarantine list of bronze rows dropped by silver; written as a table."""
+    d = to_date(as_of)
+    b = Bronze(spark, data_dir)
+    tables = {"crm_accounts": b.accounts, "crm_contracts": b.contracts, "user_activity_events": b.events, "support_tickets": b.tickets}
+    return write_and_read(spark, qa.silver_rejects(tables, silver(spark, data_dir, d), d), run_path(spark, "quarantine", "silver_rejects"))
+
+
+def unresolved_activity_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bronze(spark, data_dir)
+    return qa.unresolved_activity_domains(b.events, b.tickets, silver(spark, data_dir).accounts)
+
+
+def shared_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.shared_domains(silver(spark, data_dir).accounts)
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return qa.layer_row_counts(silver(spark, data_dir, as_of))
+
+
+def account_family_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return fam.account_family_components(silver(spark, data_dir).accounts, Bronze(spark, data_dir).events)
+
+
+# --- history -------------------------------------------------------------------
+
+
+def score_backfill(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
+    """Scores at each date (default: month ends of 2025-01 to 2025-06); writes the history by as_of."""
+    dates = [to_date(d) for d in (dates or hist.DEFAULT_BACKFILL_DATES)]
+    out = hist.scores_at(silver(spark, data_dir, max(dates)), dates)
+    path = run_path(spark, "history", "churn_score")
+    out.write.partitionBy("as_of").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select("as_of", *[c for c in out.columns if c != "as_of"])
+
+
+def risk_level_transitions(spark: SparkSession, data_dir: str, from_date="2025-05-31", to_date_="2025-06-30") -> DataFrame:
+    a, b = to_date(from_date), to_date(to_date_)
+    scores = hist.scores_at(silver(spark, data_dir, max(a, b)), [a, b])
+    return hist.risk_level_transitions(scores.filter(scores.as_of == a), scores.filter(scores.as_of == b))
+
+
+def owner_risk_trend(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
+    dates = [to_date(d) for d in (dates or hist.DEFAULT_TREND_DATES)]
+    return hist.owner_risk_trend(hist.scores_at(silver(spark, data_dir, max(dates)), dates))
