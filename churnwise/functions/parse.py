@@ -36,8 +36,8 @@ def parse_decimal(text, precision: int = 10, scale: int = 2) -> tuple[Column, Co
     text = col_(text)
     ok = is_number(text)
     raw = F.trim(text).try_cast("decimal(38,18)")
-    rounded = F.round(raw, scale)
-    limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
+    rounded = F.round(raw, scale).cast(f"decimal(38,{scale})")
+    limit = F.lit(10 ** (precision - scale)).cast(f"decimal(38,{scale})")
     fits = raw.isNotNull() & (F.abs(rounded) < limit)
     value = F.when(ok & fits, rounded.cast(f"decimal({precision},{scale})"))
     return value, F.coalesce(ok & ~fits, F.lit(False))
