@@ -14,6 +14,7 @@ from churnwise.operators import alerts, reports
 from churnwise.operators import analytics as an
 from churnwise.operators import families as fam
 from churnwise.operators import history as hist
+from churnwise.operators import models as ml
 from churnwise.operators import quality as qa
 from churnwise.operators import ingest as ing
 from churnwise.operators import signals as sig
@@ -434,3 +435,30 @@ def risk_level_transitions(spark: SparkSession, data_dir: str, from_date="2025-0
 def owner_risk_trend(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
     dates = [to_date(d) for d in (dates or hist.DEFAULT_TREND_DATES)]
     return hist.owner_risk_trend(hist.scores_at(silver(spark, data_dir, max(dates)), dates))
+
+
+# --- learned models ---------------------------------------------------------------
+
+
+def churn_propensity_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Train the churn-propensity model, write it and the scores; return the scores."""
+    d = to_date(as_of)
+    features = ml.account_features(silver(spark, data_dir, d), d).cache()
+    model = ml.train_propensity(features)
+    base = run_path(spark, "models", "churn_propensity")
+    model.write().overwrite().save(base + "/model")
+    scores = write_and_read(spark, ml.score_propensity(model, features), base + "/scores")
+    features.unpersist()
+    return scores
+
+
+def signal_weight_fit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Fitted weights of the four rule signals, to recalibrate the score."""
+    d = to_date(as_of)
+    return ml.fit_signal_weights(ml.account_features(silver(spark, data_dir, d), d))
+
+
+def usage_segments(spark: SparkSession, data_dir: str, as_of=None, k: int = 4) -> DataFrame:
+    """Usage segments of accounts (k-means over activity, support and contract features)."""
+    d = to_date(as_of)
+    return ml.usage_segments(ml.account_features(silver(spark, data_dir, d), d), k)
