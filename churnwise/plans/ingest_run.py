@@ -63,7 +63,7 @@ def _try_read(spark: SparkSession, path: str | None) -> DataFrame | None:
         return None
 
 
-def ingest_to_warehouse(spark: SparkSession, wh, feeds: dict, run_key: str, loaded_at=None) -> DataFrame:
+def ingest_to_warehouse(spark: SparkSession, wh, feeds: dict, run_key: str, loaded_at=None, only=FEEDS) -> DataFrame:
     """Ingest feeds into the warehouse's bronze layer, one committed step per feed.
 
     A step writes the new table, this run's ledger and the cumulative list of
@@ -72,7 +72,7 @@ def ingest_to_warehouse(spark: SparkSession, wh, feeds: dict, run_key: str, load
     never applies a file twice. Returns the ledger of this run's files.
     """
     ledgers = []
-    for spec in FEEDS:
+    for spec in only:
         step = f"ingest.{spec.feed}"
         current = wh.current_path("bronze", spec.table)
         if wh.step_done(run_key, step):

@@ -57,3 +57,27 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the warehouse root."""
     return f"{warehouse_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas functions).
+
+    Zips the installed package once per session and adds it with ``addPyFile``,
+    which is what ``--py-files`` does at submit time.
+    """
+    import os
+    import zipfile
+
+    flag = "spark.churnwise.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="churnwise-pyfiles-"), "churnwise.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    spark.conf.set(flag, "true")
