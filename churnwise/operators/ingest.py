@@ -195,9 +195,14 @@ class FeedLoad:
         self.conformed = with_parent_check(conform(feed, spec), spec, parent)
         self.presence = presence(feed, spec)
         self.checks = file_checks(self.conformed, spec)
-        self.ledger = ledger(self.checks, spec)
-        accepted = self.ledger.filter(F.col("status") == "loaded")
-        self.updates = versioned_updates(self.conformed, self.presence, accepted, spec)
+        self.use_ledger(ledger(self.checks, spec))
+
+    def use_ledger(self, ledger_df: DataFrame) -> None:
+        """Base the merge on ``ledger_df`` (e.g. the ledger as written), so the
+        file checks are not recomputed for the merge."""
+        self.ledger = ledger_df
+        accepted = ledger_df.filter(F.col("status") == "loaded")
+        self.updates = versioned_updates(self.conformed, self.presence, accepted, self.spec)
 
     def result(self) -> DataFrame:
         return merge_versions(self.bronze, self.updates, self.spec, self.loaded_at)

@@ -83,12 +83,15 @@ def ingest_to_warehouse(spark: SparkSession, wh, feeds: dict, run_key: str, load
         accounts = wh.read("bronze", ACCOUNT_FEED.table)
         bronze = spark.read.parquet(current)
         load = load_feed(feed, spec, bronze, accounts, loaded_at)
+        load.conformed = load.conformed.persist()
         target = wh.new_path("bronze", spec.table)
         load.ledger.write.parquet(target + ".ledger")
         ledger = spark.read.parquet(target + ".ledger")
+        load.use_ledger(ledger)
         files = ledger.select("feed", "file_name", "status")
         (files if seen is None else seen.unionByName(files)).write.parquet(target + ".files")
         load.result().write.parquet(target)
+        load.conformed.unpersist()
         wh.commit(run_key, step, "bronze", spec.table, target)
         ledgers.append(ledger)
     return _union(ledgers).orderBy("feed", "file_name")

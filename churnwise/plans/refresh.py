@@ -85,9 +85,9 @@ def refresh_layers(spark: SparkSession, wh: Warehouse, as_of=None, scored_at=Non
 
 def seed_bronze(wh: Warehouse, data_dir: str) -> None:
     """Point the warehouse's bronze tables at a data folder's tables (no copy)."""
-    for t in BRONZE_ORDER:
-        if wh.current_path("bronze", t) is None:
-            wh.register("bronze", t, table_path(data_dir, t))
+    missing = [t for t in BRONZE_ORDER if wh.current_path("bronze", t) is None]
+    if missing:
+        wh.commit_many([("seed", f"register.bronze.{t}", "bronze", t, table_path(data_dir, t)) for t in missing])
 
 
 def run_key_for(as_of, loaded_at, scored_at) -> str:
@@ -142,9 +142,8 @@ def applied_files(wh: Warehouse) -> DataFrame:
     spark = wh.spark
     frames = []
     for t in BRONZE_ORDER:
-        c = wh.commits().filter((F.col("layer") == "bronze") & (F.col("name") == t) & F.col("step").startswith("ingest."))
-        for r in c.select("path").collect():
-            frames.append(spark.read.parquet(r["path"] + ".ledger"))
+        for path in wh.paths("bronze", t, "ingest."):
+            frames.append(spark.read.parquet(path + ".ledger"))
     if not frames:
         return spark.createDataFrame([], "feed string, file_name string, status string, applications bigint")
     allf = frames[0]
