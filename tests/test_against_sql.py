@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from churnwise.operators import reports_sql, score_sql, silver_sql
+from churnwise.operators import analytics_sql, reports_sql, score_sql, silver_sql
 from churnwise.plans import jobs
 from tests.helpers import assert_same_rows
 
@@ -27,6 +27,28 @@ CASES = [
     (jobs.level_summary, reports_sql.LEVEL_SUMMARY_SQL),
     (jobs.portfolio_rows, reports_sql.PORTFOLIO_ROWS_SQL),
     (jobs.report_labels, reports_sql.REPORT_LABELS_SQL),
+    (jobs.account_360, analytics_sql.ACCOUNT_360_SQL),
+    (jobs.dormant_accounts, analytics_sql.DORMANT_ACCOUNTS_SQL),
+    (jobs.contract_owner_mismatch, analytics_sql.CONTRACT_OWNER_MISMATCH_SQL),
+    (jobs.expiring_contracts, analytics_sql.EXPIRING_CONTRACTS_SQL),
+    (jobs.overdue_arr_by_owner, analytics_sql.OVERDUE_ARR_BY_OWNER_SQL),
+    (jobs.mrr_arr_gap, analytics_sql.MRR_ARR_GAP_SQL),
+    (jobs.renewal_calendar, analytics_sql.RENEWAL_CALENDAR_SQL),
+    (jobs.engagement_weekly, analytics_sql.ENGAGEMENT_WEEKLY_SQL),
+    (jobs.platform_usage, analytics_sql.PLATFORM_USAGE_SQL),
+    (jobs.feature_adoption, analytics_sql.FEATURE_ADOPTION_SQL),
+    (jobs.top_orgs_by_activity, analytics_sql.TOP_ORGS_BY_ACTIVITY_SQL),
+    (jobs.user_retention_cohorts, analytics_sql.USER_RETENTION_COHORTS_SQL),
+    (jobs.ticket_backlog_aging, analytics_sql.TICKET_BACKLOG_AGING_SQL),
+    (jobs.agent_csat, analytics_sql.AGENT_CSAT_SQL),
+    (jobs.category_resolution_times, analytics_sql.CATEGORY_RESOLUTION_TIMES_SQL),
+    (jobs.reopen_rate_by_category, analytics_sql.REOPEN_RATE_BY_CATEGORY_SQL),
+    (jobs.approx_duration_quantiles, analytics_sql.APPROX_DURATION_QUANTILES_SQL),
+    (jobs.approx_top_orgs, analytics_sql.APPROX_TOP_ORGS_SQL),
+    (jobs.event_retry_duplicates, analytics_sql.EVENT_RETRY_DUPLICATES_SQL),
+    (jobs.unresolved_activity_domains, analytics_sql.UNRESOLVED_ACTIVITY_DOMAINS_SQL),
+    (jobs.shared_domains, analytics_sql.SHARED_DOMAINS_SQL),
+    (jobs.layer_row_counts, analytics_sql.LAYER_ROW_COUNTS_SQL),
 ]
 
 
