@@ -63,21 +63,34 @@ def daily_counts(events_silver: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_gap(df: DataFrame, keys: list[str], start: str, end: str, gap_seconds: int) -> DataFrame:
+    """Number the runs of rows (ordered by ``start``) whose gap to the previous
+    row's ``end`` is at most ``gap_seconds``; returns the rows with ``_sid``."""
+    w = Window.partitionBy(*keys).orderBy(start, end)
+    gap = F.col(start).cast("long") - F.lag(end).over(w).cast("long")
+    marked = df.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    return marked.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def sessionize(events_silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per (account, user): a new one starts after more than ``gap`` of silence.
 
-    A lag over each user's moments marks session starts and a running sum
-    numbers them; the window is partitioned by user, so work spreads over users.
+    Two phases keep a very active user from landing in one task: sessions are
+    first cut per (account, user, day), in parallel over days, and the much
+    smaller set of partial sessions is then merged per user where one ends
+    within ``gap`` of the next one's start (only across midnight).
     """
+    gap = gap_minutes * 60
     ev = events_silver.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     moment = F.to_timestamp(F.concat_ws(" ", F.date_format("event_date", "yyyy-MM-dd"), F.col("event_time")))
-    ev = ev.select("account_id", "user_id", moment.alias("moment")).filter(F.col("moment").isNotNull())
-    w = Window.partitionBy("account_id", "user_id").orderBy("moment")
-    gap = F.col("moment").cast("long") - F.lag("moment").over(w).cast("long")
-    starts = ev.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    numbered = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("account_id", "user_id", "_sid").agg(
+    ev = ev.select("account_id", "user_id", "event_date", moment.alias("moment")).filter(F.col("moment").isNotNull())
+    daily = _split_by_gap(ev, ["account_id", "user_id", "event_date"], "moment", "moment", gap)
+    partial = daily.groupBy("account_id", "user_id", "event_date", "_sid").agg(
         F.min("moment").alias("session_start"), F.max("moment").alias("session_end"), F.count(F.lit(1)).alias("events")
+    ).drop("event_date", "_sid")
+    merged = _split_by_gap(partial, ["account_id", "user_id"], "session_start", "session_end", gap)
+    return merged.groupBy("account_id", "user_id", "_sid").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
     ).drop("_sid")
 
 
