@@ -96,7 +96,7 @@ def default_scored_at(as_of) -> dt.datetime:
     """Scores are stamped at midnight UTC of their date unless told otherwise."""
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
-    return dt.datetime.combine(as_of, dt.time(0, 0))
+    return dt.datetime.combine(as_of, dt.time(0, 0), tzinfo=dt.timezone.utc)
 
 
 def score_signals(signals: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from churnwise.operators.ingest import FeedLoad
 from churnwise.sources.feeds import ACCOUNT_FEED, FEEDS, FeedSpec
 
-DEFAULT_LOADED_AT = dt.datetime(2025, 7, 1, 0, 0, 0)
+DEFAULT_LOADED_AT = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 LEDGER_SCHEMA = "feed string, file_name string, rows bigint, status string, reason string"
 
 

@@ -82,7 +82,8 @@ def sessionize(events_silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap = gap_minutes * 60
     ev = events_silver.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    moment = F.to_timestamp(F.concat_ws(" ", F.date_format("event_date", "yyyy-MM-dd"), F.col("event_time")))
+    # the moment is the event date at the event time in UTC, whatever the session time zone
+    moment = F.concat(F.date_format("event_date", "yyyy-MM-dd"), F.lit("T"), F.col("event_time"), F.lit("Z")).try_cast("timestamp")
     ev = ev.select("account_id", "user_id", "event_date", moment.alias("moment")).filter(F.col("moment").isNotNull())
     daily = _split_by_gap(ev, ["account_id", "user_id", "event_date"], "moment", "moment", gap)
     partial = daily.groupBy("account_id", "user_id", "event_date", "_sid").agg(
