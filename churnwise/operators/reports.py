@@ -138,3 +138,13 @@ def suggested_actions_col(cfg: ScoreConfig = DEFAULT_SCORE) -> Column:
 
 def suggested_actions(gold: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     return gold.select("account_id", suggested_actions_col(cfg).alias("suggested_actions"))
+
+
+def owner_action_load(gold: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Per owner (NULL its own group) and suggested action: how many scored
+    accounts call for it, and their MRR, to plan customer-success workload."""
+    actions = F.explode(F.split(suggested_actions_col(cfg), "\n"))
+    rows = gold.select("cs_owner", "mrr", actions.alias("action"))
+    return rows.groupBy("cs_owner", "action").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("mrr").cast("decimal(20,2)").alias("mrr")
+    ).orderBy(F.col("cs_owner").asc_nulls_last(), F.col("accounts").desc(), "action")

@@ -145,3 +145,10 @@ SELECT o.cs_owner, nullif(r.address, '') AS email, nullif(r.address, '') IS NOT
 FROM (SELECT DISTINCT cs_owner FROM gold WHERE cs_owner IS NOT NULL) o
 LEFT JOIN routes r ON r.name = o.cs_owner
 """
+
+OWNER_ACTION_LOAD_SQL = _GOLD + f"""
+SELECT cs_owner, action, CAST(count(*) AS BIGINT) AS accounts, CAST(sum(mrr) AS DECIMAL(20,2)) AS mrr
+FROM (SELECT cs_owner, mrr, unnest(string_split(coalesce({_ACTIONS}, 'Monitorar'), chr(10))) AS action FROM gold) x
+GROUP BY 1, 2
+ORDER BY cs_owner NULLS LAST, accounts DESC, action
+"""

@@ -107,6 +107,11 @@ def suggested_actions(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     return reports.suggested_actions(gold(spark, data_dir, as_of))
 
 
+def owner_action_load(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Accounts and MRR per owner and suggested action, for workload planning."""
+    return reports.owner_action_load(gold(spark, data_dir, as_of))
+
+
 # --- alerts -------------------------------------------------------------------
 
 

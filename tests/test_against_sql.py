@@ -23,6 +23,7 @@ CASES = [
     (jobs.segment_plan_risk, reports_sql.SEGMENT_PLAN_RISK_SQL),
     (jobs.signal_contribution, reports_sql.SIGNAL_CONTRIBUTION_SQL),
     (jobs.suggested_actions, reports_sql.SUGGESTED_ACTIONS_SQL),
+    (jobs.owner_action_load, reports_sql.OWNER_ACTION_LOAD_SQL),
     (jobs.route_recipients, reports_sql.ROUTE_RECIPIENTS_SQL),
     (jobs.level_summary, reports_sql.LEVEL_SUMMARY_SQL),
     (jobs.portfolio_rows, reports_sql.PORTFOLIO_ROWS_SQL),
