@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,18 +97,25 @@ def read_feed(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
     return read_table(spark, data_dir, spec.feed, feed_schema(spec)).dropDuplicates(["file_name", "line_no"])
 
 
-def csv_scan(spark: SparkSession, path: str, spec: FeedSpec, multi_line: bool = False) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     """Feed lines from headed CSV files: every field as text, bound by header name.
 
-    Columns missing from a file's header are NULL on its lines. ``file_name`` is
-    the file's base name; ``line_no`` counts the header as line 1 (exact for
-    files without embedded line breaks).
+    Columns missing from the header are NULL on its lines, empty fields are
+    ''. Files read together must share one header (read files with different
+    headers separately and union the results). ``file_name`` is
+    the file's base name; ``line_no`` counts the header as line 1. Files are
+    read whole (``multiLine``), one task per file, so quoted fields may span
+    lines and records keep their order for numbering.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-    raw = reader.option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    cols = [F.col(f"`{c}`").cast("string").alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in spec.columns]
-    with_file = raw.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), *cols)
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id())
+    raw = (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    )
+    # a header column's empty field is '' (present but empty); an absent column is NULL
+    cols = [
+        F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c)
+        for c in spec.columns
+    ]
+    with_file = raw.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.monotonically_increasing_id().alias("_pos"), *cols)
+    w = Window.partitionBy("file_name").orderBy("_pos")
     return with_file.select("file_name", (F.row_number().over(w) + 1).cast("long").alias("line_no"), *spec.columns)
