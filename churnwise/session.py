@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.churnwise.warehouse"
 
@@ -59,6 +59,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, step: str) -> DataFrame:
+    """``df`` computed once into a new shared folder and read back.
+
+    Cuts the lineage at a point that several later steps read, so that none of
+    them computes it again and a lost executor takes nothing with it.
+    """
+    path = new_run_dir(df.sparkSession, step)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for pandas functions).
 
