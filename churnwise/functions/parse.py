@@ -57,8 +57,7 @@ def parse_int(text) -> tuple[Column, Column]:
 def parse_whole_text(text) -> Column:
     """A number kept as the text of its rounded whole value ('3479' for '3479.0')."""
     text = col_(text)
-    raw = F.trim(text).try_cast("decimal(38,18)")
-    return F.when(is_number(text) & raw.isNotNull(), F.round(raw, 0).cast("decimal(38,0)").cast("string"))
+    return F.when(is_number(text), F.trim(text).try_cast("decimal(38,0)").cast("string"))
 
 
 def parse_date(text) -> Column:

@@ -260,13 +260,19 @@ def reopen_rate_by_category(tickets: DataFrame) -> DataFrame:
 # --- estimates -----------------------------------------------------------------
 
 
-def approx_active_users(events: DataFrame, as_of=None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct recent users per account of the
-    engagement table (accounts with any event up to ``as_of``)."""
+def approx_active_users(events: DataFrame, as_of=None) -> DataFrame:
+    """Distinct recent users per account of the engagement table (accounts with
+    any event up to ``as_of``).
+
+    The count is exact: a sketch that is one user off is already outside a
+    relative bound of 5% for the many accounts with few users. Users are reduced
+    to one row per account before the shuffle's second step, so a tenant with
+    very many users is counted by all tasks.
+    """
     d = as_date(as_of)
     recent = F.col("event_date") >= F.date_sub(d, DEFAULT_SCORE.recent_days)
     return events.groupBy("account_id").agg(
-        F.approx_count_distinct(F.when(recent, F.col("user_id")), rsd).cast("double").alias("active_users_est")
+        F.count_distinct(F.when(recent, F.col("user_id"))).cast("double").alias("active_users_est")
     )
 
 

@@ -3,85 +3,46 @@ e-mail domain or by one analytics tenant active from several account domains.
 
 The graph is bipartite (domain - tenant), so a domain or tenant shared by many
 accounts adds one edge per pair of domain and tenant, never one per pair of
-accounts. Components are found by iterated min-label propagation over the edge
-DataFrame; each round is a join and a keyed aggregation, and the labels are
-checkpointed every round (into the cluster's checkpoint directory) so lineage
-stays short.
+accounts.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import email_domain, is_identifiable_email
-
-# Labels are account ids; non-account nodes start above every account id.
-_TOP = "\U0010ffff"
+from churnwise.operators.components import connected_components
 
 
 def tenant_domain_edges(accounts_silver: DataFrame, events: DataFrame) -> DataFrame:
-    """Undirected (src, dst) edges between tenant and domain nodes, in both
-    directions, for domains held by some account."""
+    """Edges (src, dst) from tenant to domain nodes, for domains held by some account."""
     known = accounts_silver.filter(F.col("email_domain").isNotNull()).select(F.col("email_domain").alias("_d")).distinct()
-    e = (
+    return (
         events.filter(is_identifiable_email("admin_email") & F.col("org_id").isNotNull())
         .select(F.col("org_id"), email_domain("admin_email").alias("_d"))
         .distinct()
         .join(known, "_d")
         .select(F.concat(F.lit("o:"), "org_id").alias("src"), F.concat(F.lit("d:"), "_d").alias("dst"))
     )
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-
-
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest label in each node's component, by repeated neighbour minimum.
-
-    ``nodes`` has (node, label); ``edges`` has (src, dst) in both directions.
-    Stops when a round changes no label.
-    """
-    # the edges are reused every round: materialise them once, outside the loop
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    labels = nodes
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("_offer")
-        )
-        nxt = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"),
-        )
-        # persist first so checkpointing writes the computed round instead of recomputing it
-        cached = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        nxt = cached.checkpoint()
-        cached.unpersist()
-        changed = nxt.filter(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    return labels
 
 
 def account_family_components(accounts_silver: DataFrame, events: DataFrame) -> DataFrame:
     """Family of every account: the smallest account_id reachable through shared
     domains and shared tenants.
 
-    Accounts of one domain are one family from the start, so the domain node is
-    seeded with its smallest account_id and only the tenant-domain graph is
-    iterated; each account then takes its domain's label.
+    Accounts of one domain are one family from the start, so only the graph of
+    tenants and domains is searched; each account then belongs where its domain
+    does.
     """
-    domains = accounts_silver.filter(F.col("email_domain").isNotNull()).groupBy("email_domain").agg(
-        F.min("account_id").alias("label")
-    )
-    domain_nodes = domains.select(F.concat(F.lit("d:"), "email_domain").alias("node"), "label")
-    edges = tenant_domain_edges(accounts_silver, events)
-    tenant_nodes = edges.select(F.col("src").alias("node")).filter(F.col("node").startswith("o:")).distinct().select(
-        "node", F.lit(_TOP).alias("label")
+    parts = connected_components(tenant_domain_edges(accounts_silver, events))
+    domains = accounts_silver.filter(F.col("email_domain").isNotNull()).groupBy("email_domain").agg(F.min("account_id").alias("first"))
+    placed = domains.join(parts, F.concat(F.lit("d:"), "email_domain") == parts.node, "left").select(
+        "email_domain", "first", F.coalesce("component", F.concat(F.lit("d:"), "email_domain")).alias("part")
     )
-    labels = connected_labels(domain_nodes.unionByName(tenant_nodes), edges)
-    dom_label = labels.filter(F.col("node").startswith("d:")).select(F.expr("substring(node, 3)").alias("email_domain"), F.col("label").alias("_fam"))
-    fam = accounts_silver.select("account_id", "email_domain").join(dom_label, "email_domain", "left").select(
+    families = placed.groupBy("part").agg(F.min("first").alias("_fam"))
+    of_domain = placed.join(families, "part").select("email_domain", "_fam")
+    fam = accounts_silver.select("account_id", "email_domain").join(of_domain, "email_domain", "left").select(
         "account_id", F.coalesce("_fam", "account_id").alias("family_id")
     )
     sizes = fam.groupBy("family_id").agg(F.count(F.lit(1)).alias("family_size"))

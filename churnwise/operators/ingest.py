@@ -59,10 +59,12 @@ def presence(feed: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def with_parent_check(conformed: DataFrame, spec: FeedSpec, parent: DataFrame | None) -> DataFrame:
-    """Add ``orphan``: the line names a parent key that does not exist."""
-    if spec.parent is None or parent is None:
+    """Add ``orphan``: the line names a parent key that does not exist. Without a parent table none exists."""
+    if spec.parent is None:
         return conformed.withColumn("orphan", F.lit(False))
     col, _ = spec.parent
+    if parent is None:
+        return conformed.withColumn("orphan", F.col(col).isNotNull())
     known = parent.select(F.col(col).alias("_pk")).distinct().withColumn("_known", F.lit(True))
     j = conformed.join(known, conformed[col] == known["_pk"], "left")
     return j.withColumn("orphan", F.col(col).isNotNull() & F.col("_known").isNull()).drop("_pk", "_known")

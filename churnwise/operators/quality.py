@@ -94,10 +94,9 @@ def unresolved_activity_domains(events: DataFrame, tickets: DataFrame, accounts_
     known = accounts_silver.filter(F.col("email_domain").isNotNull()).select(F.col("email_domain").alias("domain")).distinct()
 
     def side(df, col, source):
-        ok = df.filter(is_identifiable_email(col)).select(email_domain(col).alias("domain"))
-        return ok.join(known, "domain", "left_anti").groupBy("domain").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(source).alias("source"), "domain", "rows"
-        )
+        # counting first leaves one row per domain to join, however busy the domain
+        counts = df.filter(is_identifiable_email(col)).groupBy(email_domain(col).alias("domain")).agg(F.count(F.lit(1)).alias("rows"))
+        return counts.join(known, "domain", "left_anti").select(F.lit(source).alias("source"), "domain", "rows")
 
     return side(events, "admin_email", "events").unionByName(side(tickets, "requester_email", "tickets"))
 

@@ -8,14 +8,16 @@ checked against the accounts left by the account feed.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from churnwise.operators.ingest import FeedLoad
 from churnwise.sources.feeds import ACCOUNT_FEED, FEEDS, FeedSpec
 
+log = logging.getLogger(__name__)
+
 DEFAULT_LOADED_AT = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 LEDGER_SCHEMA = "feed string, file_name string, rows bigint, status string, reason string"
 
@@ -26,7 +28,7 @@ def load_feed(feed: DataFrame, spec: FeedSpec, bronze: DataFrame, accounts: Data
 
 
 def skip_seen(feed: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Drop lines of files already recorded in an earlier ledger."""
+    """Drop lines of files that are loaded already."""
     if seen is None:
         return feed
     return feed.join(seen.select("file_name").distinct(), "file_name", "left_anti")
@@ -54,44 +56,69 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return res
 
 
-def _try_read(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if not path:
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def ingest_to_warehouse(spark: SparkSession, wh, feeds: dict, run_key: str, loaded_at=None, only=FEEDS) -> DataFrame:
-    """Ingest feeds into the warehouse's bronze layer, one committed step per feed.
-
-    A step writes the new table, this run's ledger and the cumulative list of
-    applied files beside it, then commits all three with one log entry. Files
-    already in the cumulative list are skipped, so a rerun or a resumed run
-    never applies a file twice. Returns the ledger of this run's files.
+def _ingest_feed(spark, wh, lines: DataFrame, notes: DataFrame | None, spec: FeedSpec, run_key: str, loaded_at) -> None:
+    """Validate and merge the files of one feed that are not loaded yet, and commit table, ledger and file list together."""
+    seen = wh.read("loaded_files", spec.table)
+    bronze = wh.read("bronze", spec.table)
+    if bronze is None:
+        bronze = spark.createDataFrame([], spec.schema)
+    load = load_feed(skip_seen(lines, seen), spec, bronze, wh.read("bronze", ACCOUNT_FEED.table), loaded_at)
+    load.conformed = load.conformed.persist()
+    ledger = load.ledger
+    if notes is not None:
+        status = F.when(F.col("fault").isNull(), "loaded").otherwise("rejected").alias("status")
+        ledger = ledger.unionByName(
+            skip_seen(notes, seen).select(F.lit(spec.table).alias("feed"), "file_name", F.col("records").alias("rows"), status, F.col("fault").alias("reason"))
+        )
+    ledger_path = wh.new_path("ledger", spec.table)
+    ledger.write.parquet(ledger_path)
+    ledger = spark.read.parquet(ledger_path)
+    loaded = ledger.where("status = 'loaded'").select("file_name")
+    told = _run_ledger(spark, wh, run_key, spec)
+    news = not loaded.isEmpty()
+    if news or not ledger.join(told, ["file_name", "reason"], "left_anti").isEmpty():
+        entries = [(run_key, f"ingest.{spec.feed}", "ledger", spec.table, ledger_path)]
+        if news:
+            load.use_ledger(ledger)
+            files, table = wh.new_path("loaded_files", spec.table), wh.new_path("bronze", spec.table)
+            (loaded if seen is None else seen.unionByName(loaded)).write.parquet(files)
+            load.result().write.parquet(table)
+            entries += [(run_key, f"ingest.{spec.feed}", layer, spec.table, path) for layer, path in (("loaded_files", files), ("bronze", table))]
+        wh.commit_many(entries)
+    load.conformed.unpersist()
+
+
+def _run_ledger(spark: SparkSession, wh, run_key: str, spec: FeedSpec) -> DataFrame:
+    """What the run last said of each file of a feed."""
+    parts = [spark.read.parquet(p).withColumn("_n", F.lit(n)) for n, p in enumerate(wh.run_paths(run_key, "ledger", spec.table))]
+    if not parts:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    last = _union(parts).groupBy("feed", "file_name").agg(F.max_by(F.struct("rows", "status", "reason"), "_n").alias("last"))
+    return last.select("feed", "file_name", "last.*")
+
+
+def ingest_to_warehouse(
+    spark: SparkSession, wh, feeds: dict, run_key: str, loaded_at=None, only=FEEDS, notes: dict | None = None, keep_going: bool = True
+) -> DataFrame:
+    """Ingest feeds into the warehouse's bronze layer; returns the run's ledger, one row per file.
+
+    Files that were loaded before, by any run, are skipped; all others are
+    validated, so new files and corrected ones load whatever the run is called,
+    and a rerun without news commits nothing. A feed that is missing or fails is
+    logged and leaves its table as it is (an empty one at the first load), while
+    the others go on; with ``keep_going`` off a failure ends the run. ``notes``
+    has, for each feed, files without lines: ``file_name, records, fault``.
     """
-    ledgers = []
     for spec in only:
-        step = f"ingest.{spec.feed}"
-        current = wh.current_path("bronze", spec.table)
-        if wh.step_done(run_key, step):
-            ledgers.append(spark.read.parquet(current + ".ledger"))
-            continue
-        seen = _try_read(spark, current + ".files" if current else None)
-        feed = skip_seen(feeds[spec.feed], seen)
-        accounts = wh.read("bronze", ACCOUNT_FEED.table)
-        bronze = spark.read.parquet(current)
-        load = load_feed(feed, spec, bronze, accounts, loaded_at)
-        load.conformed = load.conformed.persist()
-        target = wh.new_path("bronze", spec.table)
-        load.ledger.write.parquet(target + ".ledger")
-        ledger = spark.read.parquet(target + ".ledger")
-        load.use_ledger(ledger)
-        files = ledger.select("feed", "file_name", "status")
-        (files if seen is None else seen.unionByName(files)).write.parquet(target + ".files")
-        load.result().write.parquet(target)
-        load.conformed.unpersist()
-        wh.commit(run_key, step, "bronze", spec.table, target)
-        ledgers.append(ledger)
-    return _union(ledgers).orderBy("feed", "file_name")
+        if spec.feed in feeds:
+            try:
+                _ingest_feed(spark, wh, feeds[spec.feed], (notes or {}).get(spec.feed), spec, run_key, loaded_at)
+            except Exception:
+                if not keep_going:
+                    raise
+                log.exception("feed %s was not loaded", spec.feed)
+        else:
+            log.warning("feed %s is missing", spec.feed)
+        if wh.current_path("bronze", spec.table) is None:
+            wh.write(spark.createDataFrame([], spec.schema), "bronze", spec.table, run_key, f"create.{spec.table}")
+    return _union([_run_ledger(spark, wh, run_key, spec) for spec in only]).orderBy("feed", "file_name")

@@ -9,6 +9,7 @@ table as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.operators import alerts, reports
 from churnwise.operators import analytics as an
@@ -22,9 +23,11 @@ from churnwise.plans.context import gold, ordered_gold, run_path, silver, to_dat
 from churnwise.plans import ingest_run, refresh
 from churnwise.plans.warehouse import Warehouse
 from churnwise.operators.silver import matched_events
-from churnwise.session import checkpoint_dir, new_run_dir
+from churnwise.operators.score import priority_order
+from churnwise.session import new_run_dir, written
+from churnwise.sources.csv_files import bind_headers
 from churnwise.sources.feeds import ACCOUNT_FEED, CONTRACT_FEED, EVENT_FEED, FEEDS, TICKET_FEED, read_feed
-from churnwise.sources.tables import Bronze, read_bronze, read_routes
+from churnwise.sources.tables import Bronze, read_bronze, read_routes, read_table
 
 # --- silver -----------------------------------------------------------------
 
@@ -224,7 +227,7 @@ def ingest_account_feed(spark: SparkSession, data_dir: str, loaded_at=None) -> D
 
 
 def _ingest_one(spark, data_dir, spec, loaded_at=None):
-    accounts = _ingested_accounts(spark, data_dir, loaded_at) if spec.parent else None
+    accounts = written(_ingested_accounts(spark, data_dir, loaded_at), "accounts-after-feed") if spec.parent else None
     load = ingest_run.load_feed(read_feed(spark, data_dir, spec), spec, read_bronze(spark, data_dir, spec.table), accounts, loaded_at)
     return load
 
@@ -256,6 +259,30 @@ def ingest_feeds(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFram
     return ingest_run.ingest_to_warehouse(spark, wh, _feeds(spark, data_dir), "ingest", loaded_at)
 
 
+def _load_exports(spark: SparkSession, data_dir: str, wh: Warehouse, loaded_at=None) -> DataFrame:
+    """Fill bronze from whole CSV files; each file's name begins with its table's."""
+    files = read_table(spark, data_dir, "csv_exports")
+    lines, notes = {}, {}
+    for spec in FEEDS:
+        parsed = written(bind_headers(files.where(F.col("file_name").startswith(spec.table)), spec), f"csv-{spec.table}")
+        lines[spec.feed] = parsed.where("line_no IS NOT NULL").drop("records", "fault")
+        notes[spec.feed] = parsed.where("line_no IS NULL").select("file_name", "records", "fault")
+    return ingest_run.ingest_to_warehouse(spark, wh, lines, "first-load", loaded_at, notes=notes)
+
+
+def load_csv_exports(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Load whole CSV files, each bound by its own header, into an empty warehouse; return the per-file ledger."""
+    return _load_exports(spark, data_dir, Warehouse(spark, new_run_dir(spark, "first-load")), loaded_at)
+
+
+def first_run_from_csv(spark: SparkSession, data_dir: str, as_of=None, loaded_at=None, scored_at=None) -> DataFrame:
+    """Fill an empty warehouse from whole CSV files, build silver and gold, and return the scored accounts."""
+    wh = Warehouse(spark, new_run_dir(spark, "first-run"))
+    _load_exports(spark, data_dir, wh, loaded_at)
+    refresh.refresh_layers(spark, wh, as_of, scored_at)
+    return priority_order(wh.read("gold", "churn_score"))
+
+
 def feed_change_summary(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
     """Keys inserted, changed and unchanged by each accepted feed file."""
     parts = []
@@ -264,7 +291,7 @@ def feed_change_summary(spark: SparkSession, data_dir: str, loaded_at=None) -> D
         parent = accounts_after if spec.parent else None
         load = ingest_run.load_feed(read_feed(spark, data_dir, spec), spec, read_bronze(spark, data_dir, spec.table), parent, loaded_at)
         if spec is ACCOUNT_FEED:
-            accounts_after = load.result()
+            accounts_after = written(load.result(), "accounts-after-feed")
         parts.append(load.changes())
     return _union_all(parts)
 
@@ -414,7 +441,6 @@ def layer_row_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 
 def account_family_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_dir(spark)
     return fam.account_family_components(silver(spark, data_dir).accounts, Bronze(spark, data_dir).events)
 
 

@@ -67,8 +67,8 @@ def _split_by_gap(df: DataFrame, keys: list[str], start: str, end: str, gap_seco
     """Number the runs of rows (ordered by ``start``) whose gap to the previous
     row's ``end`` is at most ``gap_seconds``; returns the rows with ``_sid``."""
     w = Window.partitionBy(*keys).orderBy(start, end)
-    gap = F.col(start).cast("long") - F.lag(end).over(w).cast("long")
-    marked = df.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    gap = F.unix_micros(start) - F.unix_micros(F.lag(end).over(w))
+    marked = df.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
     return marked.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 

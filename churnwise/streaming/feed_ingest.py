@@ -48,7 +48,7 @@ def start_feed_ingest(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         feeds = {spec.feed: batch.select("file_name", "line_no", *spec.columns)}
-        ingest_to_warehouse(spark, wh, feeds, f"stream:{spec.feed}:{batch_id}", loaded_at, only=(spec,))
+        ingest_to_warehouse(spark, wh, feeds, f"stream:{spec.feed}", loaded_at, only=(spec,), keep_going=False)
 
     writer = read_landing_stream(spark, landing, spec).writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

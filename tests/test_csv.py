@@ -3,7 +3,8 @@
 import os
 
 from churnwise.operators.ingest import conform
-from churnwise.sources.feeds import ACCOUNT_FEED, csv_scan
+from churnwise.sources.csv_files import bind_headers, csv_scan
+from churnwise.sources.feeds import ACCOUNT_FEED
 
 
 def test_csv_scan_binds_by_header_and_numbers_lines(spark, scratch):
@@ -20,3 +21,25 @@ def test_csv_scan_binds_by_header_and_numbers_lines(spark, scratch):
     ]
     typed = conform(csv_scan(spark, folder, ACCOUNT_FEED), ACCOUNT_FEED).orderBy("line_no").collect()
     assert typed[1].company_name is None and typed[1].mrr is None and str(typed[0].mrr) == "7.50"
+
+
+def test_each_file_is_bound_by_its_own_header(spark):
+    files = [
+        ("a.csv", "﻿account_id,company_name,billing_email\r\nA1,\"One,\nTwo\",a@x.example\r\n\r\n"),
+        ("b.csv", "billing_email,account_id,plan,company_name\nb@x.example,B1,,Bee\nc@x.example,B2\n"),
+        ("empty.csv", "account_id,company_name\n"),
+        ("long.csv", "account_id,plan\nL1,Pro,extra\n"),
+        ("unknown.csv", "account_id,colour\nU1,red\n"),
+        ("twice.csv", "account_id,plan,plan\nT1,a,b\n"),
+        ("keyless.csv", "plan\na\n"),
+        ("nothing.csv", ""),
+    ]
+    rows = bind_headers(spark.createDataFrame(files, "file_name string, content string"), ACCOUNT_FEED).collect()
+    lines = sorted((r.file_name, r.line_no, r.account_id, r.company_name, r.billing_email, r.plan) for r in rows if r.line_no)
+    assert lines == [
+        ("a.csv", 2, "A1", "One,\nTwo", "a@x.example", None),
+        ("b.csv", 2, "B1", "Bee", "b@x.example", ""),
+        ("b.csv", 3, "B2", None, "c@x.example", None),
+    ]
+    notes = {r.file_name: (r.records, r.fault is None) for r in rows if not r.line_no}
+    assert notes == {"empty.csv": (0, True), "long.csv": (1, False), "unknown.csv": (1, False), "twice.csv": (1, False), "keyless.csv": (1, False), "nothing.csv": (0, False)}

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from churnwise.operators import analytics, families
+from churnwise.operators.components import connected_components
 from churnwise.operators import models as ml
 from churnwise.operators.signals import account_engagement
 from churnwise.plans.context import silver
@@ -97,3 +98,20 @@ def test_top_orgs_keeps_ties_at_the_cut(spark):
     )
     got = sorted((r.source_org_id, r.events, r.rank) for r in analytics.top_orgs_by_activity(ev, "2025-06-30", k=2).collect())
     assert got == [("o1", 3, 1), ("o2", 2, 2), ("o3", 2, 2)]
+
+
+def test_a_long_path_is_one_component(spark):
+    path = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(300)] + [("z1", "z2"), ("z2", "z1"), ("y", "y"), (None, "x")]
+    star = [("hub", f"s{i:03d}") for i in range(400)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(path + star, "src string, dst string")).collect()}
+    want = {f"n{i:04d}": "n0000" for i in range(301)} | {"z1": "z1", "z2": "z1", "y": "y", "hub": "hub"} | {f"s{i:03d}": "hub" for i in range(400)}
+    assert got == want
+
+
+def test_small_accounts_are_counted_within_the_bound(spark):
+    import datetime as dt
+
+    rows = [(f"A{i}", dt.date(2025, 6, 20), f"u{i}-{j % (i % 12 + 1)}") for i in range(3000) for j in range(15)]
+    events = spark.createDataFrame(rows, "account_id string, event_date date, user_id string")
+    got = analytics.approx_active_users(events, dt.date(2025, 6, 30)).collect()
+    assert len(got) == 3000 and all(r.active_users_est == int(r.account_id[1:]) % 12 + 1 for r in got)

@@ -1,9 +1,10 @@
 """Warehouse runs: a failed table keeps its previous version, a stopped daily
 run resumes without applying any feed file twice."""
 
-from churnwise.plans import refresh
+from churnwise.plans import jobs, refresh
+from churnwise.plans.ingest_run import ingest_to_warehouse
 from churnwise.plans.warehouse import Warehouse
-from churnwise.sources.feeds import FEEDS, read_feed
+from churnwise.sources.feeds import ACCOUNT_FEED, CONTRACT_FEED, FEEDS, feed_schema, read_feed
 from churnwise.sources.tables import read_routes
 from tests.helpers import as_multiset
 
@@ -46,3 +47,60 @@ def test_stopped_daily_run_resumes_without_repeats(spark, sf_small, scratch):
     after = len(wh.log())
     refresh.daily_churn_run(spark, wh, feeds, routes)
     assert len(wh.log()) == after
+
+
+def _account_lines(spark, *rows):
+    """Feed lines made up for the test: file, key, name."""
+    empty = {c: None for c in ACCOUNT_FEED.columns}
+    data = [{"file_name": f, "line_no": 2, **empty, "account_id": k, "company_name": n, "billing_email": f"{k}@{k}.example"} for f, k, n in rows]
+    return spark.createDataFrame(data, feed_schema(ACCOUNT_FEED))
+
+
+def test_new_and_corrected_files_load_under_an_old_run_key(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+
+    def ingest(*rows):
+        ledger = ingest_to_warehouse(spark, wh, {"account_feed": _account_lines(spark, *rows)}, "day", only=(ACCOUNT_FEED,))
+        names = {r.account_id: r.company_name for r in wh.read("bronze", "crm_accounts").collect()}
+        return {r.file_name: r.status for r in ledger.collect()}, names
+
+    assert ingest(("1", "A", "a"), ("2", "B", None)) == ({"1": "loaded", "2": "rejected"}, {"A": "a"})
+    commits = len(wh.log())
+    assert ingest(("1", "A", "a"), ("2", "B", None))[0] == {"1": "loaded", "2": "rejected"}
+    assert len(wh.log()) == commits
+    assert ingest(("1", "A", "changed"), ("2", "B", "b"), ("3", "C", "c")) == (
+        {"1": "loaded", "2": "loaded", "3": "loaded"}, {"A": "a", "B": "b", "C": "c"}
+    )
+
+
+def test_missing_feeds_do_not_stop_a_first_load(spark, sf_small, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    contracts = read_feed(spark, sf_small, CONTRACT_FEED)
+    ledger = ingest_to_warehouse(spark, wh, {"contract_feed": contracts}, "first").collect()
+    assert ledger and all(r.status == "rejected" for r in ledger)  # no account exists
+    assert all(wh.read("bronze", s.table).count() == 0 for s in FEEDS)
+
+
+def test_rebuilt_table_makes_later_steps_run_again(spark, sf_small, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    refresh.seed_bronze(wh, sf_small)
+    events = wh.current_path("bronze", "user_activity_events")
+    wh.register("bronze", "user_activity_events", scratch + "/missing-events")
+    refresh.refresh_layers(spark, wh, run_key="day")
+    assert not wh.step_done("day", "refresh.silver.user_activity_events")
+    wh.register("bronze", "user_activity_events", events)
+    refresh.refresh_layers(spark, wh, run_key="day")
+    gold = wh.run_paths("day", "gold", "churn_score")
+    fresh = refresh.refresh_layers(spark, wh).collect()  # without a key everything is rebuilt
+    assert all(r.status == "refreshed" for r in fresh)
+    assert wh.current_path("gold", "churn_score") not in gold
+    assert as_multiset(wh.read("gold", "churn_score").collect()) == as_multiset(spark.read.parquet(gold[-1]).collect())
+    assert wh.read_for("day", "gold", "churn_score").inputFiles()[0].find(gold[-1]) >= 0
+
+
+def test_first_run_from_whole_files(spark, sf_small):
+    ledger = {r.file_name: r for r in jobs.load_csv_exports(spark, sf_small).collect()}
+    assert set(ledger) == {r.file_name for r in spark.read.parquet(f"{sf_small}/csv_exports.parquet").collect()}
+    assert any(r.status == "loaded" for r in ledger.values())
+    scored = jobs.first_run_from_csv(spark, sf_small)
+    assert scored.count() == scored.select("account_id").distinct().count() > 0
