@@ -101,7 +101,7 @@ def score_texts(texts: list[str], pull: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(mean, -30, 30)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = 5000) -> EmbeddingModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = 2000) -> EmbeddingModel:
     """Model trained on at most ``limit`` labelled documents."""
     sample = labelled_sample(docs, labels, label, limit)
     return fit_embeddings(sample["text"].tolist(), sample["label"].to_numpy(int))

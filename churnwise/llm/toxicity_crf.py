@@ -241,7 +241,7 @@ def score_texts(texts: list[str], model: CrfModel) -> tuple[np.ndarray, list[lis
     return 1 / (1 + np.exp(-np.clip(x @ model.curve, -30, 30))), spans
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = 5000) -> CrfModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = 3000) -> CrfModel:
     """Model trained on at most ``limit`` labelled documents."""
     sample = labelled_sample(docs, labels, label, limit)
     return fit_crf(sample["text"].tolist(), sample["label"].to_numpy(int))
