@@ -21,6 +21,7 @@ SPLIT = r"(?U)'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?
 PAIR_SLOTS, WORD_SLOTS = 1 << 14, 1 << 16
 NONE = 1 << 30  # stands for a pair without a rank
 LONGEST_REMEMBERED = 48
+PARTS = 64  # tasks that count and fold the remembered words: few bytes, but much work
 
 
 def _pair_rank(left: str, right: str) -> str:
@@ -95,9 +96,9 @@ def remember_words(docs: DataFrame, ranks: dict[bytes, int], text: str, words: i
     spark = docs.sparkSession
     whole = [(piece.decode(), [rank]) for piece, rank in ranks.items() if _is_text(piece)]
     known = spark.createDataFrame(whole, "word string, ids array<int>")
-    seen = docs.select(text).limit(counted_docs).select(F.explode(_words(F.col(text))).alias("word")).groupBy("word").count()
+    seen = docs.select(text).limit(counted_docs).repartition(PARTS).select(F.explode(_words(F.col(text))).alias("word")).groupBy("word").count()
     often = seen.where(F.octet_length("word") <= LONGEST_REMEMBERED).join(known, "word", "left_anti").orderBy(F.desc("count"), "word")
-    folded = often.limit(words).repartition("word").select("word", F.expr(_fold("word")).alias("ids"))
+    folded = often.limit(words).repartition(PARTS, "word").select("word", F.expr(_fold("word")).alias("ids"))
     slot = F.pmod(F.xxhash64("word"), F.lit(WORD_SLOTS)).alias("slot")
     filled = known.unionByName(folded).groupBy(slot).agg(F.map_from_entries(F.collect_list(F.struct("word", "ids"))).alias("words"))
     kind = "map<string, array<int>>"
