@@ -18,33 +18,34 @@ from pyspark.sql import functions as F
 
 # The published split pattern of the byte_bpe rank files, for Java: white space as in Unicode, no needless backtracking.
 SPLIT = r"(?U)'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s++"
-PAIR_SLOTS, WORD_SLOTS = 1 << 14, 1 << 16
-NONE = 1 << 30  # stands for a pair without a rank
+PAIR_SLOTS, WORD_SLOTS = 65521, 1 << 16  # a prime: pairs with the same right piece must not share a slot
+# A piece is one number: rank of the pair that it starts, place of its first byte, id.
+# The smallest number is thus the leftmost pair of the lowest rank.
+RANK, PLACE, NONE = 1 << 46, 1 << 16, 1 << 16  # NONE: rank of a pair that the vocabulary lacks
 LONGEST_REMEMBERED = 48
 PARTS = 64  # tasks that count and fold the remembered words: few bytes, but much work
 
 
 def _pair_rank(left: str, right: str) -> str:
-    key = f"({left} * 65536L + {right})"
-    return f"coalesce(bpe_pairs[cast(pmod({key}, {PAIR_SLOTS}) as int)][{key}], {NONE})"
+    key = f"({left} * {PLACE}L + {right})"
+    return f"coalesce(bpe_pairs[cast({key} % {PAIR_SLOTS} as int)][{key}], {NONE})"
 
 
 def _fold(word: str) -> str:
-    """Ids of one word: ``ids`` are the pieces so far, ``ranks`` those of the neighbouring pairs."""
-    start = f"transform(split(decode(cast({word} as binary), 'ISO-8859-1'), ''), c -> bpe_bytes[ascii(c)])"
-    pairs = f"transform(sequence(1, size(ids) - 1), i -> {_pair_rank('ids[i - 1]', 'ids[i]')})"
-    # a merged piece's id is its rank; at: place of the pair, from 1
-    merge = f"""named_struct(
-        'ids', concat(slice(s.ids, 1, at - 1), array(low), slice(s.ids, at + 2, size(s.ids))),
-        'ranks', concat(
-            slice(s.ranks, 1, greatest(at - 2, 0)),
-            if(at > 1, array({_pair_rank('s.ids[at - 2]', 'low')}), array()),
-            if(at + 1 < size(s.ids), array({_pair_rank('low', 's.ids[at + 1]')}), array()),
-            slice(s.ranks, at + 2, size(s.ranks))))"""
-    step = f"""transform(array(array_min(s.ranks)), low -> if(low = {NONE}, s,
-        transform(array(cast(array_position(s.ranks, low) as int)), at -> {merge})[0]))[0]"""
-    begin = f"transform(array({start}), ids -> named_struct('ids', ids, 'ranks', {pairs}))[0]"
-    return f"aggregate(sequence(2, octet_length({word})), {begin}, (s, _) -> {step}, s -> s.ids)"
+    """Ids of one word; a merged piece's id is its rank."""
+    letters = f"split(decode(cast({word} as binary), 'ISO-8859-1'), '')"
+    start = f"transform({letters}, c -> ascii(c))"
+    begin = f"""transform(array({start}), bytes -> transform(bytes, (b, i) ->
+        bpe_starts[b * 257 + if(i + 1 < size(bytes), bytes[i + 1], 256)] + i * {PLACE}L))[0]"""
+    # at: place of the pair's left piece in the list, from 1
+    before = f"s[at - 2] & {RANK - 1}L | {_pair_rank(f'(s[at - 2] & {PLACE - 1}L)', 'id')} * {RANK}"
+    joined = f"low & {RANK - PLACE}L | id | if(at + 1 < size(s), {_pair_rank('id', f'(s[at + 1] & {PLACE - 1}L)')}, {NONE}) * {RANK}"
+    merge = f"""if(at = 1, concat(array({joined}), slice(s, 3, size(s))),
+        concat(slice(s, 1, at - 2), array({before}, {joined}), slice(s, at + 2, size(s))))"""
+    place = f"1 + size(filter(s, p -> (p & {RANK - 1}L) < (low & {RANK - 1}L)))"
+    merged = f"transform(array(shiftright(low, {RANK.bit_length() - 1})), id -> transform(array({place}), at -> {merge})[0])[0]"
+    step = f"transform(array(array_min(s)), low -> if(low >= {NONE * RANK}, s, {merged}))[0]"
+    return f"aggregate(sequence(2, octet_length({word})), {begin}, (s, _) -> {step}, s -> transform(s, p -> cast(p & {PLACE - 1}L as int)))"
 
 
 def _word_ids(word: str) -> str:
@@ -73,14 +74,17 @@ def load_ranks(spark: SparkSession, rank_file: str) -> dict[bytes, int]:
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                key = left * 65536 + right
+                key = left * PLACE + right
                 slots[key % PAIR_SLOTS][key] = rank
+    # the first numbers of a word: by byte and next byte, 256 for the word's end
+    byte = [bytes([b]) for b in range(256)]
+    starts = [ranks[b] + ranks.get(b + after, NONE) * RANK if after else ranks[b] + NONE * RANK for b in byte for after in [*byte, b""]]
     pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece.hex()
     for name, kind, value in (
         ("bpe_pairs", "array<map<bigint, int>>", slots),
-        ("bpe_bytes", "array<int>", [ranks[bytes([b])] for b in range(256)]),
+        ("bpe_starts", "array<bigint>", starts),
         ("bpe_pieces", "array<string>", pieces),
         ("bpe_codes", "array<string>", [i.to_bytes(4, "little").hex() for i in range(len(pieces))]),
     ):
