@@ -37,12 +37,11 @@ def _fold(word: str) -> str:
     start = f"transform({letters}, c -> ascii(c))"
     begin = f"""transform(array({start}), bytes -> transform(bytes, (b, i) ->
         bpe_starts[b * 257 + if(i + 1 < size(bytes), bytes[i + 1], 256)] + i * {PLACE}L))[0]"""
-    # at: place of the pair's left piece in the list, from 1
-    before = f"s[at - 2] & {RANK - 1}L | {_pair_rank(f'(s[at - 2] & {PLACE - 1}L)', 'id')} * {RANK}"
-    joined = f"low & {RANK - PLACE}L | id | if(at + 1 < size(s), {_pair_rank('id', f'(s[at + 1] & {PLACE - 1}L)')}, {NONE}) * {RANK}"
-    merge = f"""if(at = 1, concat(array({joined}), slice(s, 3, size(s))),
-        concat(slice(s, 1, at - 2), array({before}, {joined}), slice(s, at + 2, size(s))))"""
-    place = f"1 + size(filter(s, p -> (p & {RANK - 1}L) < (low & {RANK - 1}L)))"
+    # at: place of the pair's left piece in the list, from 1; no two pieces are equal, as each has its own first byte
+    before = f"p & {RANK - 1}L | {_pair_rank(f'(p & {PLACE - 1}L)', 'id')} * {RANK}"
+    joined = f"low & {RANK - PLACE}L | id | {_pair_rank('id', f'(get(s, at + 1) & {PLACE - 1}L)')} * {RANK}"
+    merge = f"transform(array_remove(s, s[at]), (p, i) -> case i when at - 1 then {joined} when at - 2 then {before} else p end)"
+    place = "cast(array_position(s, low) as int)"
     merged = f"transform(array(shiftright(low, {RANK.bit_length() - 1})), id -> transform(array({place}), at -> {merge})[0])[0]"
     step = f"transform(array(array_min(s)), low -> if(low >= {NONE * RANK}, s, {merged}))[0]"
     return f"aggregate(sequence(2, octet_length({word})), {begin}, (s, _) -> {step}, s -> transform(s, p -> cast(p & {PLACE - 1}L as int)))"
