@@ -128,14 +128,18 @@ def portfolio_rows(gold: DataFrame) -> DataFrame:
     )
 
 
-def report_labels(headline: DataFrame, as_of=None) -> DataFrame:
+def _labels(as_of) -> list:
+    """Label columns of a headline row."""
     d = as_date(as_of)
-    return headline.select(
-        *REPORT_KEY,
+    return [
         money_label("mrr_at_risk").alias("mrr_label"),
         date_label(d).alias("date_label"),
         file_stem(F.col("report_owner"), F.col("is_overall"), d).alias("file_stem"),
-    )
+    ]
+
+
+def report_labels(headline: DataFrame, as_of=None) -> DataFrame:
+    return headline.select(*REPORT_KEY, *_labels(as_of))
 
 
 SUBJECT_PREFIX = "\U0001f6a8 Alerta de risco — "
@@ -155,11 +159,7 @@ def _html_body(greeting, n_alto, n_medio, mrr_label):
 def alert_outbox(gold: DataFrame, routes: DataFrame, as_of=None, manager_email: str | None = None) -> DataFrame:
     """One message per reachable recipient: the manager's overall summary and
     every routed owner's portfolio alert (also without high-risk accounts)."""
-    headline = portfolio_headline(gold)
-    labels = report_labels(headline, as_of)
-    h, lab = headline.alias("h"), labels.alias("l")
-    same_report = (F.col("h.is_overall") == F.col("l.is_overall")) & F.col("h.report_owner").eqNullSafe(F.col("l.report_owner"))
-    reports = h.join(lab, same_report).select("h.*", "l.mrr_label", "l.date_label", "l.file_stem")
+    reports = portfolio_headline(gold).select("*", *_labels(as_of))
     parts = []
     if manager_email:
         parts.append(

@@ -142,7 +142,8 @@ def report_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def alert_outbox(spark: SparkSession, data_dir: str, as_of=None, manager_email: str | None = None) -> DataFrame:
     """Build the alert outbox and write it as a table."""
     d = to_date(as_of)
-    out = alerts.alert_outbox(gold(spark, data_dir, d), read_routes(spark, data_dir), d, manager_email)
+    scored = written(gold(spark, data_dir, d), "scored-accounts")
+    out = alerts.alert_outbox(scored, read_routes(spark, data_dir), d, manager_email)
     return write_and_read(spark, out, run_path(spark, "alerts", "outbox"))
 
 
