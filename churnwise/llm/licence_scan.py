@@ -91,5 +91,7 @@ def scan_licences(
     body = F.col(text)
     parts = F.concat(F.array(body), F.split(body, "\n"))
     units = docs.where(body.isNotNull()).select(F.col(doc_id), F.posexplode(parts).alias("line", "unit"))
-    digests = units.select(doc_id, "line", F.sha2(canonical(F.col("unit")), 256).alias("digest"))
+    # a digest that can't be NULL needs no check before the join, which would compute it twice
+    digest = F.coalesce(F.sha2(canonical(F.col("unit")), 256), F.lit(""))
+    digests = units.select(doc_id, "line", digest.alias("digest"))
     return digests.join(known_licences(docs, licences), "digest").select(doc_id, "line", "licence")
