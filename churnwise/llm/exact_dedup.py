@@ -19,6 +19,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -33,7 +34,8 @@ class Owner:
         self.points, self.doc_id, self.copies = points, doc_id, copies
 
     def order(self) -> tuple:
-        return -self.points, self.doc_id is None, self.doc_id
+        parts = self.doc_id.values() if isinstance(self.doc_id, dict) else [self.doc_id]
+        return -self.points, *((part is None, part) for part in parts)
 
     def absorb(self, other: Owner) -> None:
         if other.order() < self.order():
@@ -118,7 +120,8 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """One row for each distinct text: ``text_sha256``, ``keep_id``, ``group_size``.
 
     Of equal texts the row with the most code points in its original text
-    stays, then the one with the smallest id; a NULL id comes last.
+    stays, then the one with the smallest id; a NULL id comes last. Ids that are
+    structs are compared field by field.
     """
     id_type = docs.schema[doc_id].dataType
     body = same_text(text).cast("binary")
@@ -130,7 +133,7 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     kept_schema = StructType([
         StructField("text_sha256", StringType()), StructField("keep_id", id_type), StructField("group_size", LongType()),
     ])
-    columns = rows.schema.names
+    columns, kept_types = rows.schema.names, to_arrow_schema(kept_schema).types
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +154,7 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             yield _batch(found)
 
     def _batch(found: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], kept_schema.names)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kept_types)], kept_schema.names)
 
     combined = rows.mapInArrow(combine, StructType([*rows.schema.fields[:2], StructField("body", BinaryType()), *rows.schema.fields[3:]]))
     return combined.repartition("size", "content").sortWithinPartitions("size", "content").mapInArrow(settle, kept_schema)

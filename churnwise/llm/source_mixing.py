@@ -63,7 +63,7 @@ def _running(rows: DataFrame, by: list[str], part: str, order: list[str], amount
 
 def mix(
     docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3,
-    doc_id: str = "doc_id", text: str = "text", source: str = "source",
+    doc_id: str = "doc_id", text: str = "text", source: str = "source", drawn_by: str | None = None,
 ) -> DataFrame:
     """One row for each row of ``docs``: id, ``size``, ``source_size``, ``target``, ``taken``.
 
@@ -71,19 +71,19 @@ def mix(
     share, ``taken`` the words that the mix takes from this document, whole
     copies counted, so ``taken / size`` is the number of copies. A copy at the
     end of the budget is taken if more than half of it fits. Documents without
-    words are never taken and never missed. The shuffle is seeded by id, so
-    reruns agree; rows of equal id and size in a source keep their table order
+    words are never taken and never missed. The shuffle is seeded by id, or by the
+    column ``drawn_by``, so reruns agree; rows of equal id and size in a source keep their table order
     out of it and are treated alike. An empty table gives no rows.
     """
     sized = docs.select(
         F.col(doc_id).alias("id"), F.col(source).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.shiftrightunsigned(F.xxhash64(drawn_by or doc_id, F.lit(SEED)), 11).alias("draw"),
     )
     sized = written(sized, "mix-sizes")
     ranges = max(1, ceil(sqrt(sized.count())))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
-    drawn = F.shiftrightunsigned(F.xxhash64("id", F.lit(SEED)), 11)
-    queued = sized.withColumn("draw", drawn).withColumn("part", F.floor(F.col("draw") * (ranges / 2.0**53)))
+    queued = sized.withColumn("part", F.floor(F.col("draw") * (ranges / 2.0**53)))
     queued = _running(queued, ["source"], "part", ["draw", "id", "size"], "size")
     same = F.col("q.source").eqNullSafe(F.col("t.source"))
     queued = queued.alias("q").join(targets.alias("t"), same)
