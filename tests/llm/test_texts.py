@@ -78,6 +78,18 @@ def test_perspectives_of_a_dialogue_of_three(spark):
     assert bo["mask"] == [False, False, True, False, False] and sum(bo.segment_chars) == len(bo.text)
 
 
+def test_long_conversations_are_cut_by_rows(spark):
+    # made-up chat turns: many rows without a conversation or a turn number, many of them equal
+    rows = [(None, i % 3 or None, "ann" if i % 2 else "bo", f"t{i % 40:02}") for i in range(900)] + [(None, 1, "bo", "same")] * 300
+    rows += [(7, 1000 * i, "cy", str(i)) for i in range(5)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    got = perspectives(turns, rows_in_part=100).where("speaker != 'ann'").orderBy("conv_id", "part").collect()
+    assert [(r.conv_id, r.part, len(r["mask"])) for r in got] == [(None, i, 100) for i in range(12)] + [(7, 0, 5)]
+    said = re.findall(r"<\|im_start\|>(assistant|user name=ann)\n(.*?)<\|im_end\|>\n", "".join(r.text for r in got[:12]))
+    want = sorted((-1 if n is None else n, who, text) for conv, n, who, text in rows if conv is None)
+    assert said == [("assistant" if who == "bo" else "user name=ann", text) for _, who, text in want]
+
+
 def test_licences_are_found_whatever_their_dress(spark):
     mit = "Copyright (c) 2020 Some Body\n\n" + TEXTS[0][1].upper().replace("\n", "\r\n   ")
     rows = [(1, mit), (2, "Intro\nlicensed under the APACHE licence -- version 2.0.\nrest"), (3, None), (4, ""), (5, "The MIT License is short"), (6, TEXTS[0][1] + " and more")]
