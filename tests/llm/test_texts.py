@@ -3,8 +3,10 @@ import os
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyspark
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -97,6 +99,21 @@ def test_licences_are_found_whatever_their_dress(spark):
     assert sorted(map(tuple, found)) == [(1, 0, "MIT"), (2, 2, "Apache-2.0")]
 
 
+def test_whole_licences_and_header_lines_are_found(spark):
+    bsd = dict(TEXTS)["BSD-3-Clause"].split("\n\n", 1)[1].replace("the copyright holder nor", "Some\nBody Inc. nor")
+    rows = [(1, ' * Licensed under the Apache License, Version 2.0 (the "License");\n * you may'), (2, "Copyright (c) 2020, Some Body\nAll rights reserved.\n\n" + bsd)]
+    rows.append((3, (Path(pyspark.__file__).parent / "licenses/LICENSE-CC0.txt").read_text()))
+    want = {(1, 1, "Apache-2.0"), (2, 0, "BSD-3-Clause"), (3, 0, "CC0-1.0")}
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    for i, (name, licence) in enumerate(names.items(), 4):
+        file = Path("/usr/share/common-licenses", name)  # Debian's copies, where there are any
+        if file.exists():
+            rows.append((i, file.read_text()))
+            want.add((i, 0, licence))
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert want <= set(map(tuple, found)) and {r.licence for r in found if r.doc_id == 2} == {"BSD-3-Clause"}
+
+
 def test_top_k_against_all_pairs(spark):
     draw = random.Random(2)
     vectors = [[draw.choice([0.0, 0.5, -0.25, 0.1]) for _ in range(6)] for _ in range(90)]
