@@ -113,7 +113,7 @@ def fit_crf(texts: list[str], labels: np.ndarray, rounds: int = 12, seed: int =
     cues, clean_words = _cues([set(t) for t in tokens], toxic)
     draw = np.random.default_rng(seed)
     known: dict[str, int] = {}
-    windows, allowed = [], []
+    windows, allowed, lengths = [], [], []
     for words, label in zip(tokens, toxic):
         marks = [bool(label) and any(s in cues for s in _stems(w)) for w in words]
         hits = np.flatnonzero(marks)
@@ -121,12 +121,13 @@ def fit_crf(texts: list[str], labels: np.ndarray, rounds: int = 12, seed: int =
         for middle in middles if words else []:
             at = min(max(0, middle - draw.integers(0, WINDOW)), max(0, len(words) - WINDOW))
             some = words[at : at + WINDOW]
-            if len(some) == WINDOW:
-                windows.append([known.setdefault(w, len(known)) for w in some])
-                allowed.append([(not m, m or (bool(label) and w not in clean_words)) for w, m in zip(some, marks[at:])])
+            rest = WINDOW - len(some)  # filled up, and cut off again in training
+            windows.append([known.setdefault(w, len(known)) for w in some] + [0] * rest)
+            allowed.append([(not m, m or (bool(label) and w not in clean_words)) for w, m in zip(some, marks[at:])] + [(True, True)] * rest)
+            lengths.append(len(some))
     model = CrfModel(np.zeros(BUCKETS), np.array([[0.0, -1.0], [0.0, -1.0]]), np.array([0.0, -1.0]), np.zeros(3))
     if windows:
-        _train(model, np.array(windows), np.array(allowed), _word_features(list(known)), rounds, draw)
+        _train(model, np.array(windows), np.array(allowed), np.array(lengths), _word_features(list(known)), rounds, draw)
     seen = [np.zeros((0, 2))]
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         gain, _, _, upto = _gains(texts[at : at + TEXTS_AT_ONCE], model)
@@ -135,20 +136,24 @@ def fit_crf(texts: list[str], labels: np.ndarray, rounds: int = 12, seed: int =
     return model
 
 
-def _train(model: CrfModel, windows, allowed, features, rounds, draw) -> None:
-    """Adagrad on the likelihood of the allowed labels."""
+def _train(model: CrfModel, windows, allowed, lengths, features, rounds, draw) -> None:
+    """Adagrad on the likelihood of the allowed labels; windows of short texts are read at their own length."""
     size, moved = np.full(BUCKETS, 1e-3), np.full((2, 2), 1e-3)
     for _ in range(rounds):
         for part in np.array_split(draw.permutation(len(windows)), ceil(len(windows) / 512)):
-            used = features[windows[part]]
-            gain = model.weights[used].sum(2)
-            free, free_moves = _chain(gain, model)
-            held, held_moves = _chain(gain, model, allowed[part])
-            grad = np.bincount(used.ravel(), np.repeat((free - held).ravel(), used.shape[2]), BUCKETS) / len(part)
-            grad += 1e-5 * model.weights
+            grad, turn = np.zeros(BUCKETS), np.zeros((2, 2))
+            for length in np.unique(lengths[part]):
+                some = part[lengths[part] == length]
+                used = features[windows[some, :length]]
+                gain = model.weights[used].sum(2)
+                free, free_moves = _chain(gain, model)
+                held, held_moves = _chain(gain, model, allowed[some, :length])
+                grad += np.bincount(used.ravel(), np.repeat((free - held).ravel(), used.shape[2]), BUCKETS)
+                turn += free_moves - held_moves
+            grad = grad / len(part) + 1e-5 * model.weights
             size += grad**2
             model.weights -= 0.3 * grad / np.sqrt(size)
-            turn = (free_moves - held_moves) / len(part)
+            turn /= len(part)
             moved += turn**2
             model.moves -= 0.1 * turn / np.sqrt(moved)
 

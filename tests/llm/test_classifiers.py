@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.llm import queries
-from churnwise.llm.toxicity_crf import CrfModel, fit_crf, read_chain, toxicity
+from churnwise.llm.toxicity_crf import CrfModel, fit_crf, read_chain, score_texts, toxicity
 
 
 def held_out(rows, column):
@@ -41,6 +41,16 @@ def test_chain_equals_the_plain_recursion():
             assert got[a + i] == pytest.approx((x * y)[1] / (x * y).sum())
 
 
+def test_short_comments_train_the_chain():
+    # made-up insults among made-up words, one to seven words a comment
+    draw = np.random.default_rng(3)
+    labels = np.arange(400) % 4 == 0
+    texts = [" ".join([*(f"w{i}" for i in draw.integers(0, 50, draw.integers(0, 7))), "grumblo" if y else "end"]) for y in labels]
+    scores, spans = score_texts(["w1 grumblo w2", "w1 w3 w2", "grumblo", "end"], fit_crf(texts, labels))
+    assert min(scores[0], scores[2]) > 0.7 > max(scores[1], scores[3])
+    assert spans == [[(3, 10)], [], [(0, 7)], []]
+
+
 def test_spans_name_the_offending_words(spark):
     # made-up insults among made-up words
     draw = np.random.default_rng(2)
