@@ -4,6 +4,10 @@ Whole texts are compared: a document's text and each of its lines. Before
 hashing, both sides lose what differs between copies of one licence: case,
 punctuation, white space, copyright lines with their names and years, and
 spellings that mean the same.
+
+The built-in table has no whole text of AGPL-3.0, CC-BY-4.0 or CC-BY-NC-4.0, and
+no GPL header that is wrapped over lines, as GPL and LGPL share such lines.
+Further texts can be given to ``scan_licences``.
 """
 
 from __future__ import annotations
