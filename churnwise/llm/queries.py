@@ -15,6 +15,7 @@ from churnwise.llm.byte_bpe import decode, encode, packed
 from churnwise.llm.chat_perspectives import perspectives
 from churnwise.llm.exact_dedup import exact_dedup
 from churnwise.llm.licence_scan import scan_licences
+from churnwise.llm.line_dedup import drop_repeated_lines
 from churnwise.llm.quality_embeddings import fit_quality, quality
 from churnwise.llm.simhash_near_dup import near_duplicates
 from churnwise.llm.source_mixing import mix
@@ -112,3 +113,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     return mix(_table(spark, sf_dir, "documents"))
+
+
+def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document loses because others hold them too, and a digest of what is left."""
+    kept = drop_repeated_lines(_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
