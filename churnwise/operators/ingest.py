@@ -21,8 +21,8 @@ from churnwise.sources.feeds import FeedSpec
 BRONZE_VERSION = ""  # sorts before every file name
 
 
-def conform(feed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed rows from feed text, with ``overflow`` (and ``bad_time`` for events)."""
+def conform(feed: DataFrame, spec: FeedSpec, more=()) -> DataFrame:
+    """Typed rows from feed text, with ``overflow`` (and ``bad_time`` for events) and ``more`` columns."""
     out, overflows = [], []
     bad_time = None
     for c in spec.columns:
@@ -50,12 +50,13 @@ def conform(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     extra = [reduce(lambda a, b: a | b, overflows, F.lit(False)).alias("overflow")]
     if bad_time is not None:
         extra.insert(0, bad_time.alias("bad_time"))
-    return feed.select("file_name", "line_no", *out, *extra)
+    return feed.select("file_name", "line_no", *out, *extra, *more)
 
 
-def presence(feed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Per file, whether each column has any non-NULL text (else the file lacks it)."""
-    return feed.groupBy("file_name").agg(*[F.max(F.col(c).isNotNull()).alias(f"_has_{c}") for c in spec.columns])
+def given_columns(spec: FeedSpec) -> Column:
+    """A bit for each column that has text on a line. Or-ed over a file they tell its columns; the others it lacks."""
+    bits = [F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(spec.columns)]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits).cast("int").alias("given")
 
 
 def with_parent_check(conformed: DataFrame, spec: FeedSpec, parent: DataFrame | None) -> DataFrame:
@@ -88,6 +89,7 @@ def file_checks(conformed: DataFrame, spec: FeedSpec) -> DataFrame:
         F.count_if(F.col("overflow")).alias("overflows"),
         F.count_if(F.col("orphan")).alias("orphans") if "orphan" in conformed.columns else F.lit(0).cast("long").alias("orphans"),
         F.count_if(F.col("bad_time")).alias("bad_times") if "bad_time" in conformed.columns else F.lit(0).cast("long").alias("bad_times"),
+        *([F.bit_or("given").alias("given")] if "given" in conformed.columns else []),
     ]
     return conformed.groupBy("file_name").agg(*aggs)
 
@@ -108,7 +110,7 @@ def _reason(spec: FeedSpec) -> Column:
 
 
 def ledger(checks: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One row per file: feed (target table), file_name, rows, status, reason."""
+    """One row per file: feed (target table), file_name, rows, status, reason, and the columns it has as bits."""
     reason = _reason(spec)
     return checks.select(
         F.lit(spec.table).alias("feed"),
@@ -116,49 +118,34 @@ def ledger(checks: DataFrame, spec: FeedSpec) -> DataFrame:
         "rows",
         F.when(reason == "", F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
         F.when(reason != "", reason).alias("reason"),
+        "given",
     )
 
 
-def versioned_updates(conformed: DataFrame, pres: DataFrame, accepted: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Lines of accepted files with their file's column-presence flags."""
-    ok = accepted.select("file_name")
-    return conformed.join(ok, "file_name", "left_semi").join(pres, "file_name").select(
-        spec.key, *[c for c in spec.columns if c != spec.key], F.col("file_name").alias("_ver"),
-        *[f"_has_{c}" for c in spec.columns if c != spec.key],
-    )
+def versioned_updates(conformed: DataFrame, accepted: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Lines of ``accepted`` files (``file_name, given``) with a flag for each column that their file has."""
+    has = [(F.col("_file_has").bitwiseAND(1 << i) != 0).alias(f"_has_{c}") for i, c in enumerate(spec.columns) if c != spec.key]
+    rows = conformed.join(accepted.select("file_name", F.col("given").alias("_file_has")), "file_name")
+    return rows.select(spec.key, *[c for c in spec.columns if c != spec.key], F.col("file_name").alias("_ver"), *has)
 
 
 def merge_versions(bronze: DataFrame, updates: DataFrame, spec: FeedSpec, loaded_at) -> DataFrame:
     """Apply versioned updates to ``bronze`` by key.
 
-    Only keys that appear in the updates are shuffled and merged; the rest of
-    the table passes through untouched. A new key gets ``ingested_at`` =
-    ``loaded_at``; a known key keeps its stored ``ingested_at``.
+    The updates are reduced to one row per key first, with the last value that a
+    file has for each column. While these are few, Spark sends them to the tasks
+    that read the table, which is not shuffled then. A new key gets
+    ``ingested_at`` = ``loaded_at``; a known key keeps its stored ``ingested_at``.
     """
     key = spec.key
     data_cols = [c for c in spec.columns if c != key]
-    keys = updates.select(key).distinct()
-    untouched = bronze.join(keys, key, "left_anti")
-    touched = bronze.join(keys, key, "left_semi")
-    stored = touched.select(
-        key, *data_cols, "ingested_at", F.lit(BRONZE_VERSION).alias("_ver"),
-        *[F.lit(True).alias(f"_has_{c}") for c in data_cols], F.lit(True).alias("_stored"),
-    )
-    incoming = updates.select(
-        key, *data_cols, F.lit(None).cast("timestamp").alias("ingested_at"), "_ver",
-        *[f"_has_{c}" for c in data_cols], F.lit(False).alias("_stored"),
-    )
-    merged = stored.unionByName(incoming).groupBy(key).agg(
-        *[F.max_by(c, F.when(F.col(f"_has_{c}"), F.col("_ver"))).alias(c) for c in data_cols],
-        F.max("_stored").alias("_stored"),
-        F.max_by("ingested_at", F.when(F.col("_stored"), F.col("_ver"))).alias("_stored_at"),
-    )
-    merged = merged.select(
-        key, *data_cols,
-        F.when(F.col("_stored"), F.col("_stored_at")).otherwise(F.lit(loaded_at).cast("timestamp")).alias("ingested_at"),
-    )
+    last = updates.groupBy(key).agg(*[F.max_by(F.struct(F.col(c).alias("v")), F.when(F.col(f"_has_{c}"), F.col("_ver"))).alias(c) for c in data_cols])
     cols = [f.name for f in spec.schema.fields]
-    return untouched.select(*cols).unionByName(merged.select(*cols))
+    known = bronze.alias("b").join(last.alias("u"), key, "left").select(
+        key, *[F.when(F.col(f"u.{c}").isNull(), F.col(f"b.{c}")).otherwise(F.col(f"u.{c}.v")).alias(c) for c in data_cols], "b.ingested_at"
+    )
+    new = last.join(bronze.select(key), key, "left_anti").select(key, *[F.col(c)["v"].alias(c) for c in data_cols], F.lit(loaded_at).cast("timestamp").alias("ingested_at"))
+    return known.select(*cols).unionByName(new.select(*cols))
 
 
 def change_summary(bronze: DataFrame, updates: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -194,17 +181,14 @@ class FeedLoad:
         self.spec = spec
         self.bronze = bronze
         self.loaded_at = loaded_at
-        self.conformed = with_parent_check(conform(feed, spec), spec, parent)
-        self.presence = presence(feed, spec)
-        self.checks = file_checks(self.conformed, spec)
-        self.use_ledger(ledger(self.checks, spec))
+        self.conformed = with_parent_check(conform(feed, spec, [given_columns(spec)]), spec, parent)
+        self.use_ledger(ledger(file_checks(self.conformed, spec), spec))
 
     def use_ledger(self, ledger_df: DataFrame) -> None:
         """Base the merge on ``ledger_df`` (e.g. the ledger as written), so the
         file checks are not recomputed for the merge."""
         self.ledger = ledger_df
-        accepted = ledger_df.filter(F.col("status") == "loaded")
-        self.updates = versioned_updates(self.conformed, self.presence, accepted, self.spec)
+        self.updates = versioned_updates(self.conformed, ledger_df.filter(F.col("status") == "loaded"), self.spec)
 
     def result(self) -> DataFrame:
         return merge_versions(self.bronze, self.updates, self.spec, self.loaded_at)

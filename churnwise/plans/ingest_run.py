@@ -19,7 +19,13 @@ from churnwise.sources.feeds import ACCOUNT_FEED, FEEDS, FeedSpec
 log = logging.getLogger(__name__)
 
 DEFAULT_LOADED_AT = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
-LEDGER_SCHEMA = "feed string, file_name string, rows bigint, status string, reason string"
+LEDGER_COLUMNS = ("feed", "file_name", "rows", "status", "reason")
+CHANGE_COLUMNS = ("inserted", "changed", "unchanged")
+# ``steps`` counts how often a run decided on a file
+STORED_SCHEMA = (
+    "feed string, file_name string, rows bigint, status string, reason string, inserted bigint, changed bigint, unchanged bigint, "
+    "digest string, steps bigint"
+)
 
 
 def load_feed(feed: DataFrame, spec: FeedSpec, bronze: DataFrame, accounts: DataFrame | None, loaded_at=None) -> FeedLoad:
@@ -27,11 +33,11 @@ def load_feed(feed: DataFrame, spec: FeedSpec, bronze: DataFrame, accounts: Data
     return FeedLoad(feed, spec, bronze, parent, loaded_at or DEFAULT_LOADED_AT)
 
 
-def skip_seen(feed: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Drop lines of files that are loaded already."""
-    if seen is None:
-        return feed
-    return feed.join(seen.select("file_name").distinct(), "file_name", "left_anti")
+def file_digests(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+    """``file_name, lines, digest``: a digest of each file's contents, whatever the order its lines are read in."""
+    values = [F.coalesce(F.col(c), F.lit("\x00")) for c in spec.columns]  # a hash skips NULLs, so that they could trade places with values
+    total = F.sum(F.xxhash64("line_no", *values).cast("decimal(38,0)"))
+    return lines.groupBy("file_name").agg(F.count("*").alias("lines"), F.concat_ws(":", F.count("*"), total).alias("digest"))
 
 
 def ingest_in_memory(bronze: dict, feeds: dict, loaded_at=None) -> tuple[dict, DataFrame]:
@@ -56,69 +62,108 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return res
 
 
-def _ingest_feed(spark, wh, lines: DataFrame, notes: DataFrame | None, spec: FeedSpec, run_key: str, loaded_at) -> None:
-    """Validate and merge the files of one feed that are not loaded yet, and commit table, ledger and file list together."""
-    seen = wh.read("loaded_files", spec.table)
-    bronze = wh.read("bronze", spec.table)
+def _ingest_feed(spark, wh, lines: DataFrame, notes: DataFrame | None, spec: FeedSpec, run_key: str, loaded_at, changes: bool) -> None:
+    """Validate and merge the files of one feed whose contents are new, and commit table, ledger and file list together."""
+    bronze, seen = wh.read("bronze", spec.table), wh.read("loaded_files", spec.table)
     if bronze is None:
         bronze = spark.createDataFrame([], spec.schema)
-    load = load_feed(skip_seen(lines, seen), spec, bronze, wh.read("bronze", ACCOUNT_FEED.table), loaded_at)
-    load.conformed = load.conformed.persist()
-    ledger = load.ledger
+    if seen is None:
+        seen = spark.createDataFrame([], "file_name string, digest string")
+    files = file_digests(lines, spec)
     if notes is not None:
-        status = F.when(F.col("fault").isNull(), "loaded").otherwise("rejected").alias("status")
-        ledger = ledger.unionByName(
-            skip_seen(notes, seen).select(F.lit(spec.table).alias("feed"), "file_name", F.col("records").alias("rows"), status, F.col("fault").alias("reason"))
+        files = files.unionByName(notes.select("file_name", F.col("records").alias("lines"), F.concat_ws(":", F.lit("note"), "records", "fault").alias("digest")))
+    files = files.persist()
+    news = files.join(seen, ["file_name", "digest"], "left_anti").select("file_name")
+    load = load_feed(lines.join(news, "file_name", "left_semi"), spec, bronze, wh.read("bronze", ACCOUNT_FEED.table), loaded_at)
+    load.conformed = load.conformed.persist()
+    try:
+        checked = load.ledger
+        if notes is not None:
+            status = F.when(F.col("fault").isNull(), "loaded").otherwise("rejected").alias("status")
+            checked = checked.unionByName(notes.join(news, "file_name", "left_semi").select(
+                F.lit(spec.table).alias("feed"), "file_name", F.col("records").alias("rows"), status, F.col("fault").alias("reason")
+            ), allowMissingColumns=True)
+        checked = checked.persist()
+        load.use_ledger(checked)
+        decided = checked.drop("given")
+        if changes:
+            decided = decided.join(load.changes().drop("feed"), "file_name", "left")
+        known = files.join(news, "file_name", "left_anti").select(
+            F.lit(spec.table).alias("feed"), "file_name", F.col("lines").alias("rows"), F.lit("loaded").alias("status"), F.col("lines").alias("unchanged")
         )
-    ledger_path = wh.new_path("ledger", spec.table)
-    ledger.write.parquet(ledger_path)
-    ledger = spark.read.parquet(ledger_path)
-    loaded = ledger.where("status = 'loaded'").select("file_name")
-    told = _run_ledger(spark, wh, run_key, spec)
-    news = not loaded.isEmpty()
-    if news or not ledger.join(told, ["file_name", "reason"], "left_anti").isEmpty():
-        entries = [(run_key, f"ingest.{spec.feed}", "ledger", spec.table, ledger_path)]
-        if news:
-            load.use_ledger(ledger)
-            files, table = wh.new_path("loaded_files", spec.table), wh.new_path("bronze", spec.table)
-            (loaded if seen is None else seen.unionByName(loaded)).write.parquet(files)
-            load.result().write.parquet(table)
-            entries += [(run_key, f"ingest.{spec.feed}", layer, spec.table, path) for layer, path in (("loaded_files", files), ("bronze", table))]
+        decided = decided.unionByName(known, allowMissingColumns=True).join(files.drop("lines"), "file_name")
+        ledger = _with_decisions(_run_ledger(spark, wh, run_key, spec), decided)
+        if ledger is None:
+            return
+        tables = {"ledger": ledger}
+        loaded = checked.where("status = 'loaded'").join(files, "file_name").select("file_name", "digest")
+        if not loaded.isEmpty():
+            tables |= {"loaded_files": seen.join(loaded, "file_name", "left_anti").unionByName(loaded), "bronze": load.result()}
+        entries = []
+        for layer, table in tables.items():
+            entries.append((run_key, f"ingest.{spec.feed}", layer, spec.table, wh.new_path(layer, spec.table)))
+            table.write.parquet(entries[-1][-1])
         wh.commit_many(entries)
-    load.conformed.unpersist()
+    finally:
+        for kept in (files, load.conformed, load.ledger):
+            kept.unpersist()
 
 
 def _run_ledger(spark: SparkSession, wh, run_key: str, spec: FeedSpec) -> DataFrame:
-    """What the run last said of each file of a feed."""
-    parts = [spark.read.parquet(p).withColumn("_n", F.lit(n)) for n, p in enumerate(wh.run_paths(run_key, "ledger", spec.table))]
-    if not parts:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    last = _union(parts).groupBy("feed", "file_name").agg(F.max_by(F.struct("rows", "status", "reason"), "_n").alias("last"))
-    return last.select("feed", "file_name", "last.*")
+    """What the run has said of the files of a feed so far."""
+    own = wh.run_paths(run_key, "ledger", spec.table)
+    return spark.read.schema(STORED_SCHEMA).parquet(own[-1]) if own else spark.createDataFrame([], STORED_SCHEMA)
+
+
+def _with_decisions(told: DataFrame, decided: DataFrame) -> DataFrame | None:
+    """The run's ledger with what was decided now, or None if that is no news."""
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("file_name", "digest", "status", "reason")]
+    new = decided.alias("d").join(told.alias("t"), same, "left_anti")
+    if new.isEmpty() and told.where("file_name IS NULL").isEmpty():
+        return None
+    counted = new.join(told.select("file_name", "steps"), "file_name", "left").withColumn("steps", F.coalesce("steps", F.lit(0)) + 1)
+    others = told.where("file_name IS NOT NULL").join(new, "file_name", "left_anti")
+    return others.unionByName(counted, allowMissingColumns=True)
+
+
+def _note_failure(spark: SparkSession, wh, run_key: str, spec: FeedSpec, status: str, reason: str | None) -> None:
+    """Enter a feed of which no file was read into the run's ledger."""
+    row = spark.createDataFrame([(spec.table, 0, status, reason)], "feed string, rows bigint, status string, reason string")
+    told = _run_ledger(spark, wh, run_key, spec)
+    if told.where(F.col("file_name").isNull() & (F.col("status") == status) & F.col("reason").eqNullSafe(F.lit(reason))).isEmpty():
+        ledger = told.where("file_name IS NOT NULL").unionByName(row, allowMissingColumns=True)
+        wh.write(ledger, "ledger", spec.table, run_key, f"note.{spec.feed}")
 
 
 def ingest_to_warehouse(
-    spark: SparkSession, wh, feeds: dict, run_key: str, loaded_at=None, only=FEEDS, notes: dict | None = None, keep_going: bool = True
+    spark: SparkSession, wh, feeds: dict, run_key: str, loaded_at=None, only=FEEDS, notes: dict | None = None, keep_going: bool = True,
+    changes: bool = False,
 ) -> DataFrame:
     """Ingest feeds into the warehouse's bronze layer; returns the run's ledger, one row per file.
 
-    Files that were loaded before, by any run, are skipped; all others are
-    validated, so new files and corrected ones load whatever the run is called,
-    and a rerun without news commits nothing. A feed that is missing or fails is
-    logged and leaves its table as it is (an empty one at the first load), while
-    the others go on; with ``keep_going`` off a failure ends the run. ``notes``
-    has, for each feed, files without lines: ``file_name, records, fault``.
+    A file is skipped if its name was loaded before, by any run, and last with the
+    same contents. All others are validated, so a later export under an old name
+    and a corrected file load, and a rerun without news commits nothing. A feed
+    that is missing or fails leaves its table as it is (an empty one at the first
+    load) while the others go on; the ledger then has a row without a file name,
+    of status 'missing' or 'failed'. With ``keep_going`` off a failure ends the
+    run. ``notes`` has, for each feed, files without lines: ``file_name, records,
+    fault``. With ``changes`` the ledger also counts the keys that each loaded
+    file ``inserted``, ``changed`` and left ``unchanged``.
     """
     for spec in only:
         if spec.feed in feeds:
             try:
-                _ingest_feed(spark, wh, feeds[spec.feed], (notes or {}).get(spec.feed), spec, run_key, loaded_at)
-            except Exception:
+                _ingest_feed(spark, wh, feeds[spec.feed], (notes or {}).get(spec.feed), spec, run_key, loaded_at, changes)
+            except Exception as error:
                 if not keep_going:
                     raise
                 log.exception("feed %s was not loaded", spec.feed)
+                _note_failure(spark, wh, run_key, spec, "failed", f"{type(error).__name__}: {error}".splitlines()[0])
         else:
             log.warning("feed %s is missing", spec.feed)
+            _note_failure(spark, wh, run_key, spec, "missing", None)
         if wh.current_path("bronze", spec.table) is None:
             wh.write(spark.createDataFrame([], spec.schema), "bronze", spec.table, run_key, f"create.{spec.table}")
-    return _union([_run_ledger(spark, wh, run_key, spec) for spec in only]).orderBy("feed", "file_name")
+    columns = [*LEDGER_COLUMNS, *([F.coalesce(c, F.lit(0)).alias(c) for c in CHANGE_COLUMNS] if changes else ())]
+    return _union([_run_ledger(spark, wh, run_key, spec) for spec in only]).select(*columns).orderBy("feed", "file_name")

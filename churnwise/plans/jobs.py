@@ -8,10 +8,12 @@ table as written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import alerts, reports
+from churnwise.operators import active_users, alerts, corrections, renewals, reports
 from churnwise.operators import analytics as an
 from churnwise.operators import families as fam
 from churnwise.operators import history as hist
@@ -21,9 +23,11 @@ from churnwise.operators import ingest as ing
 from churnwise.operators import signals as sig
 from churnwise.plans.context import gold, ordered_gold, run_path, silver, to_date, write_and_read
 from churnwise.plans import ingest_run, refresh
+from churnwise.plans.repair_run import repair_feeds
 from churnwise.plans.warehouse import Warehouse
 from churnwise.operators.silver import matched_events
 from churnwise.operators.score import priority_order
+from churnwise.operators.versions import row_versions
 from churnwise.session import new_run_dir, written
 from churnwise.sources.csv_files import bind_headers
 from churnwise.sources.feeds import ACCOUNT_FEED, CONTRACT_FEED, EVENT_FEED, FEEDS, TICKET_FEED, read_feed
@@ -284,6 +288,19 @@ def first_run_from_csv(spark: SparkSession, data_dir: str, as_of=None, loaded_at
     return priority_order(wh.read("gold", "churn_score"))
 
 
+def repair_rejected_files(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
+    """Load every feed file without the lines that break it; return these lines with their faults."""
+    wh = _seeded_warehouse(spark, data_dir, "repair")
+    return repair_feeds(spark, wh, _feeds(spark, data_dir), "repair", loaded_at)
+
+
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past and present state of every account over the accepted feed files; written as a table."""
+    bronze = read_bronze(spark, data_dir, "crm_accounts")
+    load = ingest_run.load_feed(read_feed(spark, data_dir, ACCOUNT_FEED), ACCOUNT_FEED, bronze, None)
+    return _write_table(spark, row_versions(bronze, load.updates, ACCOUNT_FEED), "history", "crm_accounts")
+
+
 def feed_change_summary(spark: SparkSession, data_dir: str, loaded_at=None) -> DataFrame:
     """Keys inserted, changed and unchanged by each accepted feed file."""
     parts = []
@@ -469,6 +486,40 @@ def owner_risk_trend(spark: SparkSession, data_dir: str, dates=None) -> DataFram
     return hist.owner_risk_trend(hist.scores_at(silver(spark, data_dir, max(dates)), dates))
 
 
+def late_data_corrections(spark: SparkSession, data_dir: str, as_of="2025-05-31", known_at=None) -> DataFrame:
+    """Accounts whose engagement at ``as_of`` looked different from what was loaded by ``known_at`` (default: noon UTC of the next day)."""
+    d = to_date(as_of)
+    noon = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(12), dt.timezone.utc)
+    b = Bronze(spark, data_dir)
+    return corrections.late_data_corrections(b.events, silver(spark, data_dir).accounts, d, known_at or noon)
+
+
+def active_user_trend(spark: SparkSession, data_dir: str, from_date="2025-06-01", to_date_="2025-06-30") -> DataFrame:
+    """Users of every account active in the last 7, 30 and 90 days, day by day; writes the daily summaries."""
+    first, last = to_date(from_date), to_date(to_date_)
+    events = silver(spark, data_dir, last).events
+    gaps = _write_table(spark, active_users.daily_gaps(events), "summaries", "daily_active_users")
+    return active_users.active_user_trend(events.select("account_id").distinct(), gaps, first, last)
+
+
+# --- renewals --------------------------------------------------------------------
+
+
+def renewal_backtest(spark: SparkSession, data_dir: str, from_date="2025-04-01", to_date_="2025-06-30") -> DataFrame:
+    """Whether engagement points a month before contracts ended told lost renewals from kept ones."""
+    first, last = to_date(from_date), to_date(to_date_)
+    s = silver(spark, data_dir, last)
+    return renewals.renewal_backtest(s.contracts, s.accounts, s.events, first, last)
+
+
+def renewal_loss_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Recurring revenue that the coming year's renewals are expected to lose, by month."""
+    d = to_date(as_of)
+    s = silver(spark, data_dir, d)
+    past = written(renewals.renewal_backtest(s.contracts, s.accounts, s.events, d - dt.timedelta(days=90), d), "renewal-backtest")
+    return renewals.renewal_loss_forecast(s.contracts, s.accounts, sig.account_engagement(s.events, d), past, d)
+
+
 # --- learned models ---------------------------------------------------------------
 
 

@@ -22,7 +22,7 @@ from churnwise.operators import alerts
 from churnwise.operators.score import churn_score_from_silver, default_scored_at, priority_order
 from churnwise.operators.silver import silver_accounts, silver_contracts, silver_events, silver_tickets
 from churnwise.plans.context import to_date
-from churnwise.plans.ingest_run import DEFAULT_LOADED_AT, ingest_to_warehouse
+from churnwise.plans.ingest_run import DEFAULT_LOADED_AT, STORED_SCHEMA, ingest_to_warehouse
 from churnwise.plans.warehouse import Warehouse
 from churnwise.sources.feeds import FEEDS
 from churnwise.sources.tables import BRONZE_ORDER, table_path
@@ -152,16 +152,10 @@ def daily_churn_run(
 
 
 def applied_files(wh: Warehouse) -> DataFrame:
-    """Every feed file recorded by committed ingest steps, with how many steps applied it."""
+    """Every feed file that runs decided on, with how many steps did so."""
     spark = wh.spark
-    frames = []
-    for t in BRONZE_ORDER:
-        frames += [spark.read.parquet(path) for path in wh.paths("ledger", t)]
-    if not frames:
-        return spark.createDataFrame([], "feed string, file_name string, status string, applications bigint")
-    allf = frames[0]
-    for f in frames[1:]:
-        allf = allf.unionByName(f)
-    return allf.groupBy("feed", "file_name").agg(
-        F.first("status").alias("status"), F.count(F.lit(1)).alias("applications")
+    ledgers = [path for t in BRONZE_ORDER for path in wh.last_of_each_run("ledger", t)]
+    told = spark.read.schema(STORED_SCHEMA).parquet(*ledgers) if ledgers else spark.createDataFrame([], STORED_SCHEMA)
+    return told.where("file_name IS NOT NULL").groupBy("feed", "file_name").agg(
+        F.first("status").alias("status"), F.sum("steps").alias("applications")
     ).orderBy("feed", "file_name")

@@ -1,8 +1,10 @@
 """Warehouse runs: a failed table keeps its previous version, a stopped daily
 run resumes without applying any feed file twice."""
 
+from pyspark.sql import functions as F
+
 from churnwise.plans import jobs, refresh
-from churnwise.plans.ingest_run import ingest_to_warehouse
+from churnwise.plans.ingest_run import file_digests, ingest_to_warehouse
 from churnwise.plans.warehouse import Warehouse
 from churnwise.sources.feeds import ACCOUNT_FEED, CONTRACT_FEED, FEEDS, feed_schema, read_feed
 from churnwise.sources.tables import read_routes
@@ -69,15 +71,46 @@ def test_new_and_corrected_files_load_under_an_old_run_key(spark, scratch):
     assert ingest(("1", "A", "a"), ("2", "B", None))[0] == {"1": "loaded", "2": "rejected"}
     assert len(wh.log()) == commits
     assert ingest(("1", "A", "changed"), ("2", "B", "b"), ("3", "C", "c")) == (
-        {"1": "loaded", "2": "loaded", "3": "loaded"}, {"A": "a", "B": "b", "C": "c"}
+        {"1": "loaded", "2": "loaded", "3": "loaded"}, {"A": "changed", "B": "b", "C": "c"}
     )
 
 
+def test_every_delivery_under_one_name_loads_unless_it_is_the_last_again(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    told = []
+    for day, name in enumerate(["first", "second", "second", "first"]):
+        lines = _account_lines(spark, ("crm_accounts.csv", "A", name))
+        ledger = ingest_to_warehouse(spark, wh, {"account_feed": lines}, f"day {day}", only=(ACCOUNT_FEED,), changes=True).collect()
+        told.append(tuple(ledger[0])[1:])
+        assert [r.company_name for r in wh.read("bronze", "crm_accounts").collect()] == [name]
+    assert told == [("crm_accounts.csv", 1, "loaded", None, *n) for n in ((1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 1, 0))]
+    assert len({wh.current_path("bronze", "crm_accounts"), *wh.run_paths("day 2", "bronze", "crm_accounts")}) == 1
+
+
+def test_a_feed_that_fails_is_in_the_ledger_until_it_loads(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    lines = _account_lines(spark, ("1", "A", "a"))
+    for _ in range(2):
+        ledger = ingest_to_warehouse(spark, wh, {"account_feed": lines.drop("plan")}, "day", only=(ACCOUNT_FEED, CONTRACT_FEED)).collect()
+        assert [(r.feed, r.file_name, r.rows, r.status) for r in ledger] == [("crm_accounts", None, 0, "failed"), ("crm_contracts", None, 0, "missing")]
+        assert "plan" in ledger[0].reason and wh.read("bronze", "crm_accounts").isEmpty()
+    ledger = ingest_to_warehouse(spark, wh, {"account_feed": lines}, "day", only=(ACCOUNT_FEED,)).collect()
+    assert [tuple(r) for r in ledger] == [("crm_accounts", "1", 1, "loaded", None)]
+
+
+def test_values_that_trade_places_are_new_contents(spark):
+    files = [_account_lines(spark, ("1", "A", None)).withColumn("plan", F.lit(a)).withColumn("status", F.lit(b)) for a, b in (("x", None), (None, "x"))]
+    first, second = (file_digests(f, ACCOUNT_FEED).first() for f in files)
+    assert first.lines == second.lines == 1 and first.digest != second.digest
+
+
 def test_missing_feeds_do_not_stop_a_first_load(spark, sf_small, scratch):
     wh = Warehouse(spark, scratch + "/wh")
     contracts = read_feed(spark, sf_small, CONTRACT_FEED)
     ledger = ingest_to_warehouse(spark, wh, {"contract_feed": contracts}, "first").collect()
-    assert ledger and all(r.status == "rejected" for r in ledger)  # no account exists
+    assert {(r.feed, r.status) for r in ledger} == {  # contracts are rejected as no account exists
+        ("crm_accounts", "missing"), ("crm_contracts", "rejected"), ("user_activity_events", "missing"), ("support_tickets", "missing")
+    }
     assert all(wh.read("bronze", s.table).count() == 0 for s in FEEDS)
 
 
