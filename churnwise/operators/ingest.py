@@ -21,12 +21,18 @@ from churnwise.sources.feeds import FeedSpec
 BRONZE_VERSION = ""  # sorts before every file name
 
 
+def _without_markers(feed: DataFrame, spec: FeedSpec, more=()) -> DataFrame:
+    """The feed's text with NULL for null markers. A step of its own, so that what reads the text is not built on this condition again and again."""
+    return feed.select("file_name", "line_no", *more, *[null_marker(F.col(c)).alias(c) for c in spec.columns])
+
+
 def conform(feed: DataFrame, spec: FeedSpec, more=()) -> DataFrame:
-    """Typed rows from feed text, with ``overflow`` (and ``bad_time`` for events) and ``more`` columns."""
+    """Typed rows from feed text, with ``overflow`` (and ``bad_time`` for events) and ``more`` columns made from the raw text."""
+    texts = _without_markers(feed, spec, more)
     out, overflows = [], []
     bad_time = None
     for c in spec.columns:
-        text = null_marker(F.col(c))
+        text = F.col(c)
         kind = spec.types.get(c)
         dtype = spec.schema[c].dataType.simpleString()
         if kind == "decimal":
@@ -50,7 +56,7 @@ def conform(feed: DataFrame, spec: FeedSpec, more=()) -> DataFrame:
     extra = [reduce(lambda a, b: a | b, overflows, F.lit(False)).alias("overflow")]
     if bad_time is not None:
         extra.insert(0, bad_time.alias("bad_time"))
-    return feed.select("file_name", "line_no", *out, *extra, *more)
+    return texts.select("file_name", "line_no", *out, *extra, *texts.columns[2 : 2 + len(more)])
 
 
 def given_columns(spec: FeedSpec) -> Column:
@@ -221,7 +227,7 @@ def type_failures(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     typed = spec.typed_columns
     exprs = []
     for c in typed:
-        text = null_marker(F.col(c))
+        text = F.col(c)
         kind = spec.types[c]
         if kind == "time":
             failed = is_bad_time(text)
@@ -235,6 +241,6 @@ def type_failures(feed: DataFrame, spec: FeedSpec) -> DataFrame:
                 over = F.lit(False)
             failed = text.isNotNull() & value.isNull() & ~over
         exprs.append(F.count_if(failed).alias(c))
-    counts = feed.groupBy("file_name").agg(*exprs)
+    counts = _without_markers(feed, spec).groupBy("file_name").agg(*exprs)
     long = counts.unpivot("file_name", typed, "column_name", "failed")
     return long.select(F.lit(spec.table).alias("feed"), "file_name", "column_name", F.col("failed").cast("long"))
