@@ -21,7 +21,9 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 
 def _digest(line: Column, min_chars: int) -> Column:
     """Digest by which a line is known, or NULL if it is too short to count."""
-    key = F.translate(F.btrim(line, F.lit(WHITE_SPACE)), string.ascii_uppercase, string.ascii_lowercase)
+    bare = F.btrim(line, F.lit(WHITE_SPACE))
+    # lower() knows more capitals than A-Z, but is the faster way where there are no others
+    key = F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
     return F.when(F.char_length(key) >= min_chars, F.unhex(F.md5(key)))
 
 
