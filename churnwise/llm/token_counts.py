@@ -9,6 +9,7 @@ goes to one section by an explicit rule.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 RULES = ("first", "last", "largest")
+# A run of white space that would take the split pattern too long.
+LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 
 
 def load_encoding(rank_file: str, pattern: str) -> tiktoken.Encoding:
@@ -27,6 +30,20 @@ def load_encoding(rank_file: str, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of the whole text, also if it has very long runs of white space.
+
+    The pattern takes such a run as one piece, but for a last character before a
+    word, so the run is encoded as a piece without asking the pattern.
+    """
+    ids, at = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() if blank.end() == len(text) else blank.end() - 1
+        ids += encoder.encode_ordinary(text[at : blank.start()]) + encoder._encode_single_piece(text[blank.start() : end])
+        at = end
+    return ids + encoder.encode_ordinary(text[at:])
+
+
 def attribute(ends: np.ndarray, sections: np.ndarray, rule: str) -> np.ndarray:
     """Number of tokens in each section.
 
@@ -55,7 +72,7 @@ def section_tokens(
     Sections are the lines of a text, each with its line break; ``start`` and
     ``length`` are in code points. The counts of a document add up to those of
     its whole text. An empty or NULL text is one empty section without tokens;
-    an empty table gives no rows.
+    repeated rows are counted each for itself, and an empty table gives no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -79,7 +96,7 @@ def section_tokens(
                 body = value.as_py()
                 raw = np.frombuffer(body.encode(), np.uint8)
                 starts = np.concatenate([[0], np.flatnonzero(raw[:-1] == 10) + 1]).astype(np.int64)
-                ends = np.cumsum(lengths[np.asarray(encoder.encode_ordinary(body), np.int64)])
+                ends = np.cumsum(lengths[np.asarray(token_ids(encoder, body), np.int64)])
                 points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
                 at = points[starts]
                 owner.append(np.full(len(starts), i))
