@@ -53,8 +53,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block: int = BL
 
     Both tables are ``id, weights`` with whole-number weights. The score is the
     inner product (a missing term counts 0), ties go to the smaller id, and a
-    query never finds its own id. An empty side gives no rows.
+    query never finds its own id. Of rows with one id, the one with the smallest
+    weights counts, on either side. An empty side gives no rows.
     """
+    queries, candidates = (rows.groupBy("id").agg(F.min("weights").alias("weights")) for rows in (queries, candidates))
     query_blocks = max(1, ceil(queries.count() / block))
     candidate_blocks = max(1, ceil(candidates.count() / block))
 
