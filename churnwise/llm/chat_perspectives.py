@@ -12,7 +12,7 @@ a turn has to fit into one task, however many rows share its number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.session import written
@@ -20,6 +20,10 @@ from churnwise.session import written
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _harmless(text: Column) -> Column:
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
+
+
 def _in_parts(said: DataFrame, rows_in_part: int) -> DataFrame:
     """Adds ``part``: the number of full parts before this row in its conversation."""
     sizes = said.groupBy("conversation").count().where(F.col("count") > rows_in_part)
@@ -43,7 +47,7 @@ def _in_parts(said: DataFrame, rows_in_part: int) -> DataFrame:
 
 
 def perspectives(
-    turns: DataFrame, narrators: tuple[str, ...] = ("system",), rows_in_part: int = 256,
+    turns: DataFrame, narrators: tuple[str, ...] = ("system",), rows_in_part: int = 10_000,
     conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text",
 ) -> DataFrame:
     """``conversation, speaker, part, text, segment_chars, mask`` for every participant of every conversation.
@@ -53,13 +57,15 @@ def perspectives(
     Narrators are no participants: their turns keep their role and are masked.
     A turn without a speaker is one of an unnamed user; a NULL text is empty; a
     turn without a number comes first. Equal turn numbers are ordered by speaker
-    and text, and repeated rows stay. A conversation without participants gives
-    no rows. Conversations of more than ``rows_in_part`` rows come in parts of so
+    and text, and repeated rows stay. Chat markup inside a text or a name is broken
+    up by spaces, so that no turn can pose as another. Turns without a conversation
+    count as one. A conversation without participants gives no rows, nor does an
+    empty table. Other columns have no effect, whatever their names. Conversations of more than ``rows_in_part`` rows come in parts of so
     many, to be read one after another.
     """
     said = turns.select(
         F.col(conversation).alias("conversation"), F.coalesce(F.col(turn), F.lit(-1)).cast("long").alias("turn"),
-        F.col(speaker).alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+        _harmless(F.col(speaker)).alias("speaker"), _harmless(F.coalesce(F.col(text), F.lit(""))).alias("text"),
     )
     people = said.where(~F.col("speaker").isin(*narrators)).select("conversation", F.col("speaker").alias("assistant")).distinct()
     parts = _in_parts(said, rows_in_part).groupBy("conversation", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
