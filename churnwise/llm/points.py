@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,19 @@ def flatten(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32), starts
 
 
+def in_bounds(texts: list[str], most: int = 2_000_000) -> Iterator[list[str]]:
+    """Runs of texts that have at most ``most`` code points together; a longer text is a run of its own."""
+    run, size = [], 0
+    for text in texts:
+        if run and size + len(text) > most:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
+
+
 def lower_case(points: np.ndarray) -> np.ndarray:
     lower, _ = _tables()
     return np.where(points < KNOWN, lower[np.minimum(points, KNOWN - 1)], points)

@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.labelled import labelled_sample
-from churnwise.llm.points import flatten, gram_hashes, lower_case, mix, run_hashes, runs, word_points
+from churnwise.llm.points import flatten, gram_hashes, in_bounds, lower_case, mix, run_hashes, runs, word_points
 
 GRAMS = 1 << 17  # buckets of words and character n-grams
 SHAPES = 256  # buckets of word shapes; pairs of shapes have their own buckets
 REPEAT = GRAMS + SHAPES * SHAPES  # bucket of a word that repeats the one before
 END = REPEAT + 1  # stands once in every text, also in an empty one
 SIZE = 16
-TEXTS_AT_ONCE = 200  # bounds the memory of the n-grams
 
 
 @dataclass
@@ -114,7 +113,7 @@ def quality(model: EmbeddingModel, text: Column) -> Column:
     @F.pandas_udf("double")
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            parts = [score_texts(batch[at : at + TEXTS_AT_ONCE].tolist(), pull) for at in range(0, len(batch), TEXTS_AT_ONCE)]
+            parts = [score_texts(some, pull) for some in in_bounds(batch.tolist())]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
     return read(F.coalesce(text, F.lit("")))

@@ -26,13 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.labelled import labelled_sample
-from churnwise.llm.points import flatten, gram_hashes, lower_case, mix, run_hashes, runs, word_points
+from churnwise.llm.points import flatten, gram_hashes, in_bounds, lower_case, mix, run_hashes, runs, word_points
 
 TOKEN = re.compile(r"\w+")
 BUCKETS = 1 << 18
 WINDOW = 11
 SPANS = "struct<score: double, spans: array<struct<start: int, end: int>>>"
-TEXTS_AT_ONCE = 400  # bounds the memory of the chain
 
 
 @dataclass
@@ -129,8 +128,8 @@ def fit_crf(texts: list[str], labels: np.ndarray, rounds: int = 12, seed: int =
     if windows:
         _train(model, np.array(windows), np.array(allowed), np.array(lengths), _word_features(list(known)), rounds, draw)
     seen = [np.zeros((0, 2))]
-    for at in range(0, len(texts), TEXTS_AT_ONCE):
-        gain, _, _, upto = _gains(texts[at : at + TEXTS_AT_ONCE], model)
+    for some in in_bounds(texts):
+        gain, _, _, upto = _gains(some, model)
         seen.append(_summaries(read_chain(gain, upto, model), upto))
     model.curve = _fit_curve(np.concatenate(seen), toxic)
     return model
@@ -259,8 +258,8 @@ def toxicity(model: CrfModel, text: Column) -> Column:
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scores, spans = [], []
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some, found = score_texts(batch[at : at + TEXTS_AT_ONCE].tolist(), model)
+            for texts in in_bounds(batch.tolist()):
+                some, found = score_texts(texts, model)
                 scores.append(some)
                 spans += [[{"start": a, "end": b} for a, b in s] for s in found]
             yield pd.DataFrame({"score": np.concatenate(scores) if scores else [], "spans": spans})

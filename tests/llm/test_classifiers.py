@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.llm import queries
+from churnwise.llm.labelled import labelled_sample
 from churnwise.llm.toxicity_crf import CrfModel, fit_crf, read_chain, score_texts, toxicity
 
 
@@ -64,3 +65,11 @@ def test_spans_name_the_offending_words(spark):
     got = {r.doc_id: r.t for r in docs.select("doc_id", toxicity(model, F.col("text")).alias("t")).collect()}
     assert [(s.start, s.end) for s in got[1].spans] == [(12, 19)]
     assert got[1].score > 0.7 > max(got[i].score for i in (2, 3, 4, 5))
+
+
+def test_the_labelled_sample_is_bounded_by_rows_and_length(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "x" * 300), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", 10, longest=200)
+    assert len(sample) == 10 and sample["text"].str.len().max() < 10
+    assert labelled_sample(docs, labels, "toxic", 100, longest=200)["text"].tolist() == [*sorted(f"text {i}" for i in range(50)), ""]
