@@ -23,6 +23,7 @@ from churnwise.operators import ingest as ing
 from churnwise.operators import signals as sig
 from churnwise.plans.context import gold, ordered_gold, run_path, silver, to_date, write_and_read
 from churnwise.plans import ingest_run, refresh
+from churnwise.plans.partial_refresh import PartedSilver, loaded_keys, score_changes
 from churnwise.plans.repair_run import repair_feeds
 from churnwise.plans.warehouse import Warehouse
 from churnwise.operators.silver import matched_events
@@ -320,6 +321,16 @@ def refresh_layers(spark: SparkSession, data_dir: str, as_of=None, scored_at=Non
     return refresh.refresh_layers(spark, wh, as_of, scored_at)
 
 
+def refresh_after_load(spark: SparkSession, data_dir: str, as_of=None, loaded_at=None, scored_at=None) -> DataFrame:
+    """Load the feeds, build the affected parts of silver again, and return the accounts whose score or signals moved."""
+    wh = _seeded_warehouse(spark, data_dir, "partial-refresh")
+    layers = PartedSilver(spark, wh, to_date(as_of), scored_at)
+    first = layers.build("before")
+    bronze, feeds = {spec.table: wh.read("bronze", spec.table) for spec in FEEDS}, _feeds(spark, data_dir)
+    ledger = ingest_run.ingest_to_warehouse(spark, wh, feeds, "load", loaded_at)
+    return score_changes(first, layers.update("after", bronze, loaded_keys(feeds, ledger)))
+
+
 def daily_churn_run(spark: SparkSession, data_dir: str, as_of=None, loaded_at=None, scored_at=None, manager_email=None) -> DataFrame:
     """Ingest feeds, refresh silver and gold, write outbox and exports; return gold."""
     wh = _seeded_warehouse(spark, data_dir, "daily")

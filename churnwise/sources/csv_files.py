@@ -1,13 +1,16 @@
-"""Whole CSV files as feed lines, each file bound by its own header.
+"""CSV files as feed lines, each file bound by its own header.
 
-A file is read by one task, so quoted fields may hold line breaks and a file is
-accepted or refused as a whole; a folder of files is read in parallel.
+``csv_scan`` reads a folder: Spark's CSV reader streams every file, of whatever
+size, record by record. ``bind_headers`` reads files that come as values of a
+table, each of which is in memory anyway.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import logging
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,13 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwise.session import written
 from churnwise.sources.feeds import FeedSpec, feed_schema
 
-
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, content`` of the text files under ``path``."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("content"))
+log = logging.getLogger(__name__)
 
 
 def _fault(header: list[str], records: list[list[str]], columns: list[str], key: str) -> str | None:
@@ -66,6 +66,44 @@ def bind_headers(files: DataFrame, spec: FeedSpec) -> DataFrame:
     return files.select("file_name", "content").mapInPandas(parse, schema)
 
 
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The header of each file under ``path`` that has one: a line for each file comes to the driver."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    first = lines.where("start = 0 AND trim(value) != ''").groupBy("file").agg(F.first("value").alias("value"))
+    return {r.file: [c.strip() for c in next(csv.reader([r.value.removeprefix("\ufeff")]))] for r in first.collect()}
+
+
 def csv_scan(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
-    """Feed lines of all headed CSV files under ``path``; files with a fault give none."""
-    return bind_headers(read_files(spark, path), spec).where("line_no IS NOT NULL").select(*feed_schema(spec).names)
+    """Feed lines of all headed CSV files under ``path``.
+
+    Files with equal headers are read together. Quoted fields may hold line breaks,
+    which become \\n, but not in a header. A column that the header has is '' where it is empty or a
+    short record ends before it; the others are NULL. ``line_no`` numbers the
+    records, the header being 1. ``file_name`` is the last part of the path, or all
+    of it for files that share that part. A file whose header lacks the key,
+    repeats a column or names an unknown one gives no lines, nor does one with a
+    value beyond the header's columns.
+    """
+    headers, last = _headers(spark, path), Counter()
+    last.update(file.rsplit("/", 1)[-1] for file in headers)
+    alike = defaultdict(list)
+    for file, header in headers.items():
+        fault = _fault(header, [], spec.columns, spec.key)
+        if fault:
+            log.warning("%s is not read: %s", file, fault)
+        else:
+            alike[tuple(header)].append(file)
+    out = spark.createDataFrame([], feed_schema(spec))
+    for header, files in alike.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*header, "_beyond")])
+        read = spark.read.schema(schema).csv(files, header=True, multiLine=True, escape='"', mode="PERMISSIVE")
+        numbered = read.select("*", F.col("_metadata.file_path").alias("_file")).withColumn("_n", F.monotonically_increasing_id())
+        lines = written(numbered, "csv-lines")  # a file's records are numbered in one go, so its first one tells where it begins
+        whole = lines.groupBy("_file").agg(F.min("_n").alias("_first"), F.count("_beyond").alias("_long")).where("_long = 0")
+        name = F.element_at(F.split("_file", "/"), -1)
+        shared = [n for n, files_of in last.items() if files_of > 1]
+        out = out.unionByName(lines.join(whole, "_file").select(
+            F.when(name.isin(shared), F.col("_file")).otherwise(name).alias("file_name"), (F.col("_n") - F.col("_first") + 2).alias("line_no"),
+            *[(F.coalesce(c, F.lit("")) if c in header else F.lit(None).cast("string")).alias(c) for c in spec.columns],
+        ))
+    return out
