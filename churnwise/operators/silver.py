@@ -114,17 +114,21 @@ def keep_latest(df: DataFrame, keys, tie_breakers=()) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def identifiable_events(events: DataFrame, as_of=None) -> DataFrame:
-    """Bronze events that pass the silver filters before identity resolution."""
+def dated_events(events: DataFrame, as_of=None) -> DataFrame:
+    """Bronze events up to ``as_of`` with an id and a tenant, whatever their address."""
     return events.filter(
         F.col("event_id").isNotNull()
         & F.col("org_id").isNotNull()
         & F.col("event_date").isNotNull()
         & (F.col("event_date") <= as_date(as_of))
-        & is_identifiable_email("admin_email")
     )
 
 
+def identifiable_events(events: DataFrame, as_of=None) -> DataFrame:
+    """Bronze events that pass the silver filters before identity resolution."""
+    return dated_events(events, as_of).filter(is_identifiable_email("admin_email"))
+
+
 def matched_events(events: DataFrame, accounts_silver: DataFrame, as_of=None) -> DataFrame:
     """Filtered bronze events tied to an account, before deduplication."""
     return resolve_identity(identifiable_events(events, as_of), "admin_email", accounts_silver)
@@ -132,8 +136,17 @@ def matched_events(events: DataFrame, accounts_silver: DataFrame, as_of=None) ->
 
 def silver_events(events: DataFrame, accounts_silver: DataFrame, as_of=None) -> DataFrame:
     """Events dated up to ``as_of``, tied to an account, with SDK retries removed."""
-    deduped = keep_latest(matched_events(events, accounts_silver, as_of), EVENT_DEDUP_KEY, ("event_id",))
-    return deduped.select(
+    return clean_events(single_events(matched_events(events, accounts_silver, as_of)))
+
+
+def single_events(linked: DataFrame) -> DataFrame:
+    """One of each event and its SDK retries."""
+    return keep_latest(linked, EVENT_DEDUP_KEY, ("event_id",))
+
+
+def clean_events(linked: DataFrame) -> DataFrame:
+    """Silver columns of bronze events that have an ``account_id``."""
+    return linked.select(
         "event_id",
         "account_id",
         F.col("org_id").alias("source_org_id"),
@@ -157,8 +170,12 @@ def identifiable_tickets(tickets: DataFrame) -> DataFrame:
 def silver_tickets(tickets: DataFrame, accounts_silver: DataFrame) -> DataFrame:
     """Tickets tied to an account, normalised and range-checked; no date filter."""
     matched = resolve_identity(identifiable_tickets(tickets), "requester_email", accounts_silver)
-    deduped = keep_latest(matched, TICKET_DEDUP_KEY)
-    return deduped.select(
+    return clean_tickets(keep_latest(matched, TICKET_DEDUP_KEY))
+
+
+def clean_tickets(linked: DataFrame) -> DataFrame:
+    """Silver columns of bronze tickets that have an ``account_id``."""
+    return linked.select(
         "ticket_id",
         "account_id",
         F.col("org_id").alias("source_org_id"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import active_users, alerts, corrections, renewals, reports
+from churnwise.operators import active_users, alerts, corrections, lost_activity, renewals, reports
 from churnwise.operators import analytics as an
 from churnwise.operators import families as fam
 from churnwise.operators import history as hist
@@ -23,10 +23,11 @@ from churnwise.operators import ingest as ing
 from churnwise.operators import signals as sig
 from churnwise.plans.context import gold, ordered_gold, run_path, silver, to_date, write_and_read
 from churnwise.plans import ingest_run, refresh
+from churnwise.plans.erasure import erase_accounts as erase_from_warehouse
 from churnwise.plans.partial_refresh import PartedSilver, loaded_keys, score_changes
 from churnwise.plans.repair_run import repair_feeds
 from churnwise.plans.warehouse import Warehouse
-from churnwise.operators.silver import matched_events
+from churnwise.operators.silver import EVENT_DEDUP_KEY, matched_events, single_events
 from churnwise.operators.score import priority_order
 from churnwise.operators.versions import row_versions
 from churnwise.session import new_run_dir, written
@@ -331,6 +332,12 @@ def refresh_after_load(spark: SparkSession, data_dir: str, as_of=None, loaded_at
     return score_changes(first, layers.update("after", bronze, loaded_keys(feeds, ledger)))
 
 
+def erase_accounts(spark: SparkSession, data_dir: str, as_of=None, scored_at=None, account_ids=None) -> DataFrame:
+    """Erase accounts (default: all churned ones) with their contracts, activity and tickets from every layer."""
+    ids = None if account_ids is None else spark.createDataFrame([(i,) for i in account_ids], "account_id string")
+    return erase_from_warehouse(spark, _seeded_warehouse(spark, data_dir, "erase"), ids, as_of, scored_at)
+
+
 def daily_churn_run(spark: SparkSession, data_dir: str, as_of=None, loaded_at=None, scored_at=None, manager_email=None) -> DataFrame:
     """Ingest feeds, refresh silver and gold, write outbox and exports; return gold."""
     wh = _seeded_warehouse(spark, data_dir, "daily")
@@ -505,6 +512,18 @@ def late_data_corrections(spark: SparkSession, data_dir: str, as_of="2025-05-31"
     return corrections.late_data_corrections(b.events, silver(spark, data_dir).accounts, d, known_at or noon)
 
 
+def recover_lost_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Give rows whose address matches no account to their tenant's account; writes them and returns the scores that change."""
+    d, b = to_date(as_of), Bronze(spark, data_dir)
+    s = silver(spark, data_dir, d)
+    events = written(single_events(matched_events(b.events, s.accounts, d)).select("account_id", *EVENT_DEDUP_KEY), "linked-events")
+    tickets = written(s.tickets, "linked-tickets")
+    more_events = _write_table(spark, lost_activity.recovered_events(b.events, events, s.accounts, d), "recovered", "user_activity_events")
+    more_tickets = _write_table(spark, lost_activity.recovered_tickets(b.tickets, tickets, s.accounts), "recovered", "support_tickets")
+    users = events.select("account_id", "event_date", F.trim("user_id").alias("user_id"))
+    return lost_activity.score_corrections(s.accounts, s.contracts, users, tickets, more_events, more_tickets, d)
+
+
 def active_user_trend(spark: SparkSession, data_dir: str, from_date="2025-06-01", to_date_="2025-06-30") -> DataFrame:
     """Users of every account active in the last 7, 30 and 90 days, day by day; writes the daily summaries."""
     first, last = to_date(from_date), to_date(to_date_)
