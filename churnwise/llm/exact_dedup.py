@@ -1,20 +1,22 @@
 """Exact deduplication of whole texts with compressed radix tries.
 
 Two texts are the same when nothing but ASCII white space tells them apart.
-Texts meet by byte length and content hash; within such a partition their full
-byte strings are inserted into a Patricia trie, so equality is decided by the
-bytes and never by the hash. The terminal node of a text keeps the row that
-stays. Every Arrow batch is first reduced by a trie of its own, so a text with
-very many copies crosses the shuffle once for each batch. Spark sorts a
-partition by length and hash: a trie is finished when the next length and hash
-begin, is emitted and leaves memory, and the sort does the spilling.
+Texts are partitioned by byte length and content hash, and each task inserts the
+full byte strings of its texts into one Patricia trie, so equality is decided by
+the bytes. The terminal node of a text keeps the row that stays. Before the
+shuffle every task reduces its own rows in the same way, so a text with very many
+copies crosses it about once for each task.
+
+A trie holds a bounded number of bytes. Beyond that it spills: its largest
+subtrees are cut off and their owners emitted. A text that comes again after its
+subtree was spilled gets a second owner, and the owners of one text are merged by
+its SHA-256, on which they are joined to the documents anyway.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 BLANKS = " \t\n\x0b\x0c\r"
+TRIE_BYTES = 32 << 20  # what a trie may hold before it spills
+NODE_BYTES = 500  # a node, its owner and its table of children
+BATCH_ROWS, BATCH_BYTES = 10_000, 8 << 20
 
 
 class Owner:
@@ -52,20 +57,41 @@ class PatriciaTrie:
         self.label, self.owner = label, owner
         self.children: dict[int, PatriciaTrie] = {}
 
-    def insert(self, key: bytes, owner: Owner) -> None:
-        node, at = self, 0
+    def insert(self, key: bytes, owner: Owner) -> int:
+        """Add a string or another owner of it; returns by how many bytes the trie grew."""
+        node, at, grown = self, 0, 0
         while at < len(key):
             child = node.children.get(key[at])
             if child is None:
                 node.children[key[at]] = PatriciaTrie(key[at:], owner)
-                return
+                return grown + NODE_BYTES + len(key) - at
             if not key.startswith(child.label, at):
                 child = node._split(child, _shared(child.label, key[at : at + len(child.label)]))
+                grown = NODE_BYTES
             node, at = child, at + len(child.label)
         if node.owner is None:
             node.owner = owner
         else:
             node.owner.absorb(owner)
+        return grown
+
+    def held(self) -> int:
+        todo, total = [self], 0
+        while todo:
+            node = todo.pop()
+            total += NODE_BYTES + len(node.label)
+            todo.extend(node.children.values())
+        return total
+
+    def cut(self, wanted: int) -> tuple[PatriciaTrie, int]:
+        """Take off the largest subtrees till ``wanted`` bytes are gone; returns these as a trie, and their bytes."""
+        spilled, gone = PatriciaTrie(), 0
+        for size, byte in sorted(((child.held(), byte) for byte, child in self.children.items()), reverse=True):
+            if gone >= wanted:
+                break
+            spilled.children[byte] = self.children.pop(byte)
+            gone += size
+        return spilled, gone
 
     def _split(self, child: PatriciaTrie, length: int) -> PatriciaTrie:
         """Put a node where the key leaves the label of ``child``."""
@@ -97,18 +123,37 @@ def _shared(a: bytes, b: bytes) -> int:
     return low
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in batch.columns))
-
+def owned(rows: Iterable[tuple], budget: int = TRIE_BYTES) -> Iterator[tuple[bytes, Owner]]:
+    """The distinct texts of ``(text, points, id, copies)`` rows with their owners.
 
-def _owned(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Rows sorted by size and hash, reduced to one for each distinct text."""
-    for (size, content), run in groupby(rows, key=lambda r: r[:2]):
-        trie = PatriciaTrie()
-        for _, _, body, points, doc_id, copies in run:
-            trie.insert(body, Owner(points, doc_id, copies))
-        for body, owner in trie.owners():
-            yield size, content, body, owner.points, owner.doc_id, owner.copies
+    A text comes more than once if its subtree was spilled in between.
+    """
+    trie, held = PatriciaTrie(), 0
+    for body, points, doc_id, copies in rows:
+        held += trie.insert(body, Owner(points, doc_id, copies))
+        if held > budget:
+            spilled, gone = trie.cut(held - budget // 2)
+            held -= gone
+            yield from spilled.owners()
+    yield from trie.owners()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(batch.column(name).to_pylist() for name in ("body", "points", "id", "copies")))
+
+
+def _batches(rows: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of bounded length; the first column may be long."""
+    types, some, size = to_arrow_schema(schema).types, [], 0
+    for row in rows:
+        some.append(row)
+        size += len(row[0])
+        if len(some) == BATCH_ROWS or size > BATCH_BYTES:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], schema.names)
+            some, size = [], 0
+    if some:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], schema.names)
 
 
 def same_text(text: str) -> Column:
@@ -124,40 +169,23 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     structs are compared field by field.
     """
     id_type = docs.schema[doc_id].dataType
-    body = same_text(text).cast("binary")
     rows = docs.select(
-        F.octet_length(body).alias("size"), F.xxhash64(body).alias("content"), body.alias("body"),
-        F.char_length(F.coalesce(F.col(text), F.lit(""))).cast("long").alias("points"), F.col(doc_id).alias("id"),
-        F.lit(1).cast("long").alias("copies"),
+        same_text(text).cast("binary").alias("body"), F.char_length(F.coalesce(F.col(text), F.lit(""))).cast("long").alias("points"),
+        F.col(doc_id).alias("id"), F.lit(1).cast("long").alias("copies"),
     )
-    kept_schema = StructType([
-        StructField("text_sha256", StringType()), StructField("keep_id", id_type), StructField("group_size", LongType()),
-    ])
-    columns, kept_types = rows.schema.names, to_arrow_schema(kept_schema).types
+    owner = [StructField("points", LongType()), StructField("id", id_type), StructField("copies", LongType())]
+    texts, digests = StructType([StructField("body", BinaryType()), *owner]), StructType([StructField("text_sha256", StringType()), *owner])
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                ordered = batch.sort_by([("size", "ascending"), ("content", "ascending")])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*_owned(_rows(ordered))), batch.schema.types)], columns
-                )
+        return _batches(((body, o.points, o.doc_id, o.copies) for body, o in owned(_rows(batches))), texts)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple] = []
-        for _, _, body, _, owner, copies in _owned(row for batch in batches for row in _rows(batch)):
-            found.append((hashlib.sha256(body).hexdigest(), owner, copies))
-            if len(found) == 10_000:
-                yield _batch(found)
-                found = []
-        if found:
-            yield _batch(found)
-
-    def _batch(found: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kept_types)], kept_schema.names)
-
-    combined = rows.mapInArrow(combine, StructType([*rows.schema.fields[:2], StructField("body", BinaryType()), *rows.schema.fields[3:]]))
-    return combined.repartition("size", "content").sortWithinPartitions("size", "content").mapInArrow(settle, kept_schema)
+        return _batches(((hashlib.sha256(body).hexdigest(), o.points, o.doc_id, o.copies) for body, o in owned(_rows(batches))), digests)
+
+    settled = rows.mapInArrow(combine, texts).repartition(F.octet_length("body"), F.xxhash64("body")).mapInArrow(settle, digests)
+    parts = [F.col("id")[name] for name in id_type.names] if isinstance(id_type, StructType) else [F.col("id")]
+    order = F.struct(-F.col("points"), *[c for part in parts for c in (part.isNull(), part)])
+    return settled.groupBy("text_sha256").agg(F.min_by("id", order).alias("keep_id"), F.sum("copies").alias("group_size"))
 
 
 def exact_dedup(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

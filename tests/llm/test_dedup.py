@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from churnwise.llm.exact_dedup import Owner, PatriciaTrie, exact_dedup
+from churnwise.llm.exact_dedup import NODE_BYTES, Owner, PatriciaTrie, exact_dedup, owned
 from churnwise.llm.simhash_near_dup import covering_masks, close_links, near_duplicates
 from churnwise.operators.components import connected_components
 
@@ -37,6 +37,20 @@ def test_trie_keeps_one_owner_for_each_string():
     assert got == {key: (keys.index(key), keys.count(key)) for key in keys}
 
 
+def test_a_full_trie_spills_subtrees_and_loses_no_copy():
+    draw = random.Random(2)
+    keys = [bytes(draw.choice(b"abc") for _ in range(draw.randint(0, 6))) for _ in range(3000)]
+    trie = PatriciaTrie()
+    assert sum(trie.insert(key, Owner(0, i, 1)) for i, key in enumerate(keys)) == trie.held() - NODE_BYTES
+
+    found = list(owned(((key, 0, i, 1) for i, key in enumerate(keys)), budget=100 * NODE_BYTES))
+    assert len(found) > len(set(keys))  # some texts came again after their subtree was spilled
+    merged = {}
+    for key, owner in found:
+        merged.setdefault(key, Owner(0, owner.doc_id, 0)).absorb(owner)
+    assert {key: (o.doc_id, o.copies) for key, o in merged.items()} == {key: (keys.index(key), keys.count(key)) for key in keys}
+
+
 def test_exact_dedup_against_brute_force(spark):
     rows = odd_docs()
     bare = {i: "".join(c for c in t or "" if c not in " \t\n\x0b\x0c\r") for i, t, *_ in rows}
