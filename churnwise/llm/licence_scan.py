@@ -41,7 +41,10 @@ NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in (
     "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
     "CC0-1.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only",
     "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+    "Apache-2.0 OR MIT", "MIT OR Apache-2.0",
 )]
+# Older identifiers without "only"; with a plus sign they read like the newer "or later".
+NOTICES += [(f"{name}-only", f"SPDX-License-Identifier: {name}") for name in ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")]
 
 # Whole short licences under their titles, by licence identifier; copyright lines are left out.
 TEXTS = [
@@ -145,7 +148,7 @@ DIGESTS = [
 # Spellings that mean the same, applied in this order to lower-case text.
 SPELLINGS = [
     (r"https?://", "http "), ("licence", "license"), (r"sub-?\s*license", "sublicense"), (r"merchantibility", "merchantability"),
-    (r"non-?\s*infringement", "noninfringement"), (r"\bversion\s+", "v"), ("&", " and "),
+    (r"non-?\s*infringement", "noninfringement"), (r"\bversion\s+", "v"), ("&", " and "), (r"(gpl-\d\.\d)\+", "$1-or-later"),
     (r"(?s)neither\s+the\s+names?\s+of\s.{1,99}?\snor\s+the\s+names", "neither the name of the copyright holder nor the names"),
 ]
 
@@ -184,8 +187,8 @@ def scan_licences(
     """One row for each finding: id, ``line`` (from 1; 0 for the whole text), ``licence``.
 
     A text of one line that is a licence is found as a whole and as line 1.
-    NULL and empty texts have no findings, and rows of other tables' columns
-    are not read.
+    NULL and empty texts have no findings, and an empty table has none. Repeated
+    rows have their findings repeated. Other columns of ``docs`` are not read.
     """
     body = F.col(text)
     parts = F.concat(F.array(body), F.split(body, "\n"))

@@ -198,3 +198,11 @@ def test_mix_comes_near_the_targets(spark):
         assert abs(taken[s] - want[s]) <= 30
     assert sorted(map(tuple, mix(docs.repartition(3)).collect())) == sorted(map(tuple, got))
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_licence_tags_old_and_new(spark):
+    tags = {"GPL-2.0": "GPL-2.0-only", "GPL-2.0+": "GPL-2.0-or-later", "LGPL-2.1+": "LGPL-2.1-or-later", "MIT OR Apache-2.0": "MIT OR Apache-2.0"}
+    text = "\n".join(f"// SPDX-License-Identifier: {tag}" for tag in tags)
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    assert sorted(map(tuple, scan_licences(docs).collect())) == sorted((1, i, name) for i, name in enumerate(tags.values(), 1) for _ in range(2))
+    assert scan_licences(docs.limit(0)).isEmpty()
