@@ -65,14 +65,17 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_digests(_table(spark, sf_dir, "documents"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256``; ids are hashed as little-endian 32-bit numbers."""
+def token_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` and the columns in ``more``, of which ``token_ids`` may be one.
+
+    Ids are hashed as little-endian 32-bit numbers.
+    """
     ids = F.col("token_ids")
-    encoded = encode(docs.select("doc_id", "text"), rank_file())
+    encoded = encode(docs.select("doc_id", "text", *[c for c in more if c != "token_ids"]), rank_file())
     return encoded.select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(packed(ids), 256).alias("ids_sha256"),
-        F.sha2(decode(ids), 256).alias("decoded_sha256"),
+        F.sha2(decode(ids), 256).alias("decoded_sha256"), *more,
     )
 
 

@@ -30,3 +30,11 @@ def test_stages_tell_rows_apart_whose_ids_repeat_or_are_missing(spark):
         # one source, so the mix takes every row once
         assert after(spark, corpus_pipeline.mix_sources, rows) == Counter(rows)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_the_last_stage_gives_tokens_to_train_on(spark):
+    # made-up documents
+    docs = spark.createDataFrame([(1, "Hello there", "a"), (2, None, None)], DOCS)
+    some, none = corpus_pipeline.tokenise(spark, docs, "").orderBy("doc_id").collect()
+    assert (some.source, len(some.token_ids)) == ("a", some.n_tokens) and some.n_tokens > 1
+    assert (none.source, none.token_ids, none.n_tokens) == (None, [], 0)
