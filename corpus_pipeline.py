@@ -57,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the ids and of the decoded bytes of every document in the mix."""
-    return queries.token_digests(docs)
+    """Token ids of every document in the mix with its source, and digests of the ids and of the decoded bytes."""
+    return queries.token_digests(docs, "source", "token_ids")
 
 
 STAGES = [
