@@ -1,11 +1,11 @@
 """Streams over the event and ticket tables.
 
-``daily_engagement`` and ``sessions`` keep an append-only store of the raw
-rows seen so far (partitioned by event date) and, for every micro-batch,
+``daily_engagement`` and ``sessions`` keep an append-only store of the events
+seen so far, tied to their accounts, and, for every micro-batch,
 recompute only what the new rows can change: the days they fall on, or the
 users they belong to. Late rows and retries therefore update earlier results
 and nothing is dropped for lateness. ``critical_ticket_alerts`` keeps a small
-per-account state with ``applyInPandasWithState``.
+state for each account.
 """
 
 from __future__ import annotations
@@ -17,13 +17,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from churnwise.functions.text import null_if_junk, title_case
+from churnwise.functions.text import null_if_junk, title_case, trim_spaces
 from churnwise.operators.signals import is_open_critical
-from churnwise.operators.silver import identifiable_tickets, resolve_identity, silver_events
+from churnwise.operators.silver import identifiable_tickets, matched_events, resolve_identity, single_events
 from churnwise.session import ship_package
 from churnwise.sources.tables import EVENTS
 from churnwise.streaming.versioned import VersionedResult
 
+LINKED_SCHEMA = T.StructType([
+    T.StructField("account_id", T.StringType()),
+    *[EVENTS[c] for c in ("org_id", "user_id", "event_type", "event_date", "event_time", "event_id", "ingested_at")],
+])
 DAILY_SCHEMA = T.StructType([
     T.StructField("account_id", T.StringType()), T.StructField("event_date", T.DateType()),
     T.StructField("events", T.LongType()), T.StructField("active_users", T.LongType()),
@@ -42,19 +46,29 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, max_
     return r.parquet(path)
 
 
-class _RowStore:
-    """Raw rows seen so far: one folder per batch, partitioned by ``part_col``."""
+class _EventStore:
+    """Events seen so far that belong to an account, with what tells retries apart; one folder per batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_col: str):
-        self.spark, self.root, self.schema, self.part_col = spark, root.rstrip("/"), schema, part_col
+    def __init__(self, spark: SparkSession, root: str, accounts_silver: DataFrame, as_of, part_col: str | None = None):
+        self.spark, self.root, self.part_col = spark, root.rstrip("/"), part_col
+        self.accounts, self.as_of = accounts_silver, as_of
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").partitionBy(self.part_col).parquet(f"{self.root}/_batch={batch_id}")
+    def add(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Keep a batch of bronze events; returns what was kept of it."""
+        rows = matched_events(events, self.accounts, self.as_of).select(*LINKED_SCHEMA.names)
+        if self.part_col:
+            rows = rows.hint("rebalance", self.part_col)
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(self.part_col) if self.part_col else writer).parquet(f"{self.root}/_batch={batch_id}")
+        return self.rows(batch_id).where(F.col("_batch") == batch_id)
 
     def rows(self, upto_batch: int) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("_batch", T.LongType())])
-        df = self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
-        return df.filter(F.col("_batch") <= upto_batch).drop("_batch")
+        full = T.StructType(LINKED_SCHEMA.fields + [T.StructField("_batch", T.LongType())])
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root).where(F.col("_batch") <= upto_batch)
+
+
+def _without_retries(linked: DataFrame) -> DataFrame:
+    return single_events(linked).withColumn("user_id", trim_spaces("user_id"))
 
 
 def daily_counts(events_silver: DataFrame) -> DataFrame:
@@ -102,15 +116,15 @@ def start_daily_engagement(
 
     ``events`` is a streaming frame of bronze event rows.
     """
-    store = _RowStore(spark, root + "/rows", EVENTS, "event_date")
+    store = _EventStore(spark, root + "/rows", accounts_silver, as_of, "event_date")
     result = VersionedResult(spark, root + "/daily", ["account_id", "event_date"], DAILY_SCHEMA)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch.filter(F.col("event_date").isNotNull()), batch_id)
-        days = batch.select("event_date").filter(F.col("event_date").isNotNull()).distinct()
-        affected = store.rows(batch_id).join(days, "event_date", "left_semi")
-        fresh = daily_counts(silver_events(affected, accounts_silver, as_of))
-        result.publish(fresh, days, batch_id)
+        days = store.add(batch, batch_id).select("event_date").distinct().persist()
+        # named one by one, so that only their folders are read
+        affected = store.rows(batch_id).where(F.col("event_date").isin([r.event_date for r in days.collect()]))
+        result.publish(daily_counts(_without_retries(affected)), batch_id, days)
+        days.unpersist()
 
     w = events.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
@@ -125,16 +139,14 @@ def start_sessionize(
     gap_minutes: int = 30, available_now: bool = True,
 ) -> StreamingQuery:
     """Keep each user's sessions up to date; a batch recomputes its users' sessions."""
-    store = _RowStore(spark, root + "/rows", EVENTS, "event_date")
+    store = _EventStore(spark, root + "/rows", accounts_silver, as_of)
     result = VersionedResult(spark, root + "/sessions", ["account_id", "user_id"], SESSION_SCHEMA)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch.filter(F.col("event_date").isNotNull()), batch_id)
-        users = batch.select(F.trim("user_id").alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
-        rows = store.rows(batch_id)
-        affected = rows.join(users, F.trim(rows["user_id"]) == users["user_id"], "left_semi")
-        fresh = sessionize(silver_events(affected, accounts_silver, as_of), gap_minutes)
-        result.publish(fresh, users, batch_id)
+        users = store.add(batch, batch_id).select(trim_spaces("user_id").alias("user_id")).where("user_id IS NOT NULL").distinct().persist()
+        affected = store.rows(batch_id).withColumn("_user", trim_spaces("user_id")).join(users.withColumnRenamed("user_id", "_user"), "_user", "left_semi")
+        result.publish(sessionize(_without_retries(affected), gap_minutes), batch_id, users)
+        users.unpersist()
 
     w = events.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
@@ -191,7 +203,7 @@ def start_critical_ticket_alerts(
         batch.filter(F.col("newly_alerted")).select("account_id", "alert_at").write.mode("overwrite").parquet(
             f"{root}/alerts/_batch={batch_id}"
         )
-        counts.publish(batch.drop("newly_alerted"), batch.select("account_id"), batch_id)
+        counts.publish(batch.drop("newly_alerted"), batch_id)
 
     w = critical_ticket_stream(tickets, accounts_silver).writeStream.outputMode("update").foreachBatch(apply_batch)
     w = w.option("checkpointLocation", checkpoint)

@@ -33,22 +33,26 @@ class VersionedResult:
         except AnalysisException:
             return None
 
-    def current(self) -> DataFrame:
+    def current(self, before: int | None = None) -> DataFrame:
+        """The latest rows of every key, or those that stood before a batch."""
         v = self._read_versions()
         if v is None:
             return self.spark.createDataFrame([], self.schema)
+        if before is not None:
+            v = v.where(F.col("_batch") < before)
         latest = v.groupBy(*self.key_cols).agg(F.max("_batch").alias("_batch"))
         return v.join(latest, [*self.key_cols, "_batch"]).filter(~F.col("_tomb")).select(*self.schema.names)
 
-    def publish(self, rows: DataFrame, scope: DataFrame, batch_id: int) -> None:
-        """Replace every key under ``scope`` (a frame of scope columns) with ``rows``."""
-        rows = rows.select(*self.schema.names)
-        new_keys = rows.select(*self.key_cols).distinct()
-        prev = self.current()
-        scope_cols = scope.columns
-        stale = prev.join(scope, scope_cols, "left_semi").select(*self.key_cols).distinct().join(new_keys, self.key_cols, "left_anti")
-        tomb = stale.select(
-            *[F.col(c) if c in self.key_cols else F.lit(None).cast(self.schema[c].dataType).alias(c) for c in self.schema.names]
-        )
-        out = rows.withColumn("_tomb", F.lit(False)).unionByName(tomb.withColumn("_tomb", F.lit(True)))
+    def publish(self, rows: DataFrame, batch_id: int, scope: DataFrame | None = None) -> None:
+        """Replace the keys of ``rows``, and every other key under ``scope`` (a frame of scope columns)."""
+        rows = rows.select(*self.schema.names).persist()
+        out = rows.withColumn("_tomb", F.lit(False))
+        if scope is not None:
+            held = self.current(batch_id).join(scope, scope.columns, "left_semi").select(*self.key_cols).distinct()
+            stale = held.join(rows.select(*self.key_cols).distinct(), self.key_cols, "left_anti")
+            tomb = stale.select(
+                *[F.col(c) if c in self.key_cols else F.lit(None).cast(self.schema[c].dataType).alias(c) for c in self.schema.names]
+            )
+            out = out.unionByName(tomb.withColumn("_tomb", F.lit(True)))
         out.write.mode("overwrite").parquet(f"{self._versions}/_batch={batch_id}")
+        rows.unpersist()
