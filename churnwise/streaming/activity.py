@@ -10,17 +10,14 @@ state for each account.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from churnwise.functions.text import null_if_junk, title_case, trim_spaces
 from churnwise.operators.signals import is_open_critical
 from churnwise.operators.silver import identifiable_tickets, matched_events, resolve_identity, single_events
-from churnwise.session import ship_package
 from churnwise.sources.tables import EVENTS
 from churnwise.streaming.versioned import VersionedResult
 
@@ -156,66 +153,65 @@ def sessions_result(spark: SparkSession, root: str) -> DataFrame:
     return VersionedResult(spark, root + "/sessions", ["account_id", "user_id"], SESSION_SCHEMA).current()
 
 
-ALERT_STATE = "n long, first3 array<timestamp>, alerted boolean"
-ALERT_OUT = "account_id string, alert_at timestamp, open_critical_tickets long, newly_alerted boolean"
+ALERT_SCHEMA = T.StructType([
+    T.StructField("account_id", T.StringType()), T.StructField("alert_at", T.TimestampType()),
+    T.StructField("open_critical_tickets", T.LongType()), T.StructField("earliest", T.ArrayType(T.TimestampType())),
+])
 
 
-def _alert_state(key, pdfs, state: GroupState):
-    n, smallest, alerted = (state.get if state.exists else (0, [], False))
-    smallest = list(smallest or [])
-    for pdf in pdfs:
-        n += len(pdf)
-        smallest = sorted(smallest + list(pd.to_datetime(pdf["ingested_at"]).nsmallest(3)))[:3]
-    alert_at = smallest[2] if len(smallest) >= 3 else None
-    newly = alert_at is not None and not alerted
-    state.update((n, smallest, alerted or newly))
-    yield pd.DataFrame({"account_id": [key[0]], "alert_at": [alert_at], "open_critical_tickets": [n], "newly_alerted": [newly]})
+def critical_tickets(tickets: DataFrame, accounts_silver: DataFrame) -> DataFrame:
+    """``account_id, ingested_at`` of critical open tickets; rows without ``ingested_at`` are ignored."""
+    t = resolve_identity(identifiable_tickets(tickets), "requester_email", accounts_silver)
+    return t.select(
+        "account_id", "ingested_at",
+        null_if_junk(title_case("priority")).alias("priority"), null_if_junk(title_case("status")).alias("status"),
+    ).filter(F.col("ingested_at").isNotNull() & is_open_critical()).select("account_id", "ingested_at")
 
 
-def critical_ticket_stream(tickets: DataFrame, accounts_silver: DataFrame) -> DataFrame:
-    """Per-account running count of critical-open tickets and the ingest time of the third.
+def count_critical(tickets: DataFrame, before: DataFrame) -> DataFrame:
+    """The state of every account with new critical tickets, and whether these are what alerts.
 
-    ``tickets`` is a streaming frame of bronze tickets; rows without
-    ``ingested_at`` are ignored. The state per account is a counter and the
-    three earliest timestamps, so it stays constant-size.
+    An account's state is the number of its tickets and the times of the first
+    three, so it stays small however many tickets there are.
     """
-    ship_package(tickets.sparkSession)
-    t = resolve_identity(identifiable_tickets(tickets), "requester_email", accounts_silver)
-    t = t.select(
-        "account_id", "ingested_at",
-        null_if_junk(title_case("priority")).alias("priority"), null_if_junk(title_case("status")).alias("status"),
-    ).filter(F.col("ingested_at").isNotNull() & is_open_critical())
-    return t.groupBy("account_id").applyInPandasWithState(
-        _alert_state, ALERT_OUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    nth = F.row_number().over(Window.partitionBy("account_id").orderBy("ingested_at"))
+    first = tickets.withColumn("_nth", nth).where("_nth <= 3").groupBy("account_id").agg(F.collect_list("ingested_at").alias("_first"))
+    new = tickets.groupBy("account_id").agg(F.count("*").alias("_new")).join(first, "account_id")
+    known = before.withColumnRenamed("alert_at", "_alerted")
+    times = F.slice(F.sort_array(F.concat(F.coalesce("earliest", F.array().cast("array<timestamp>")), "_first")), 1, 3)
+    counted = new.join(known, "account_id", "left").select(
+        "account_id", times.alias("earliest"), (F.coalesce("open_critical_tickets", F.lit(0)) + F.col("_new")).alias("open_critical_tickets"), "_alerted"
+    ).withColumn("alert_at", F.get("earliest", F.lit(2)))
+    return counted.withColumn("newly_alerted", F.expr("alert_at IS NOT NULL AND _alerted IS NULL")).drop("_alerted")
+
+
+def _alert_counts(spark: SparkSession, root: str) -> VersionedResult:
+    return VersionedResult(spark, root + "/counts", ["account_id"], ALERT_SCHEMA)
 
 
 def start_critical_ticket_alerts(
     spark: SparkSession, tickets: DataFrame, accounts_silver: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-account counts and append each alert exactly once to ``<root>/alerts``."""
-    counts = VersionedResult(spark, root + "/counts", ["account_id"], T.StructType([
-        T.StructField("account_id", T.StringType()), T.StructField("alert_at", T.TimestampType()),
-        T.StructField("open_critical_tickets", T.LongType()),
-    ]))
+    """Maintain per-account counts and append each alert exactly once to ``<root>/alerts``.
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("newly_alerted")).select("account_id", "alert_at").write.mode("overwrite").parquet(
-            f"{root}/alerts/_batch={batch_id}"
-        )
-        counts.publish(batch.drop("newly_alerted"), batch_id)
+    ``tickets`` is a streaming frame of bronze tickets.
+    """
+    counts = _alert_counts(spark, root)
 
-    w = critical_ticket_stream(tickets, accounts_silver).writeStream.outputMode("update").foreachBatch(apply_batch)
-    w = w.option("checkpointLocation", checkpoint)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        critical = critical_tickets(batch, accounts_silver).persist()
+        state = count_critical(critical, counts.current(batch_id)).persist()
+        state.filter("newly_alerted").select("account_id", "alert_at").write.mode("overwrite").parquet(f"{root}/alerts/_batch={batch_id}")
+        counts.publish(state, batch_id)
+        state.unpersist()
+        critical.unpersist()
+
+    w = tickets.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
 def critical_alerts_result(spark: SparkSession, root: str) -> DataFrame:
-    counts = VersionedResult(spark, root + "/counts", ["account_id"], T.StructType([
-        T.StructField("account_id", T.StringType()), T.StructField("alert_at", T.TimestampType()),
-        T.StructField("open_critical_tickets", T.LongType()),
-    ])).current()
-    return counts.filter(F.col("alert_at").isNotNull())
+    return _alert_counts(spark, root).current().drop("earliest").filter(F.col("alert_at").isNotNull())
 
 
 def emitted_alerts(spark: SparkSession, root: str) -> DataFrame:
