@@ -137,3 +137,13 @@ def test_first_run_from_whole_files(spark, sf_small):
     assert any(r.status == "loaded" for r in ledger.values())
     scored = jobs.first_run_from_csv(spark, sf_small)
     assert scored.count() == scored.select("account_id").distinct().count() > 0
+
+
+def test_a_small_load_takes_few_jobs(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    ingest_to_warehouse(spark, wh, {"account_feed": _account_lines(spark, ("1", "A", "a"))}, "first", only=(ACCOUNT_FEED,), changes=True)
+    before = spark.range(1).rdd.id()  # plans number their RDDs one after another
+    ingest_to_warehouse(spark, wh, {"account_feed": _account_lines(spark, ("1", "A", "b"))}, "second", only=(ACCOUNT_FEED,), changes=True)
+    made = spark.range(1).rdd.id() - before
+    assert [r.company_name for r in wh.read("bronze", "crm_accounts").collect()] == ["b"]
+    assert made < 160
