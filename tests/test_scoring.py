@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import reports, signals
 from churnwise.operators.score import churn_score, risk_level, risk_rank
-from churnwise.operators.silver import silver_accounts, silver_contracts, silver_events, silver_tickets
+from churnwise.operators.silver import resolve_identity, silver_accounts, silver_contracts, silver_events, silver_tickets
 from tests import builders as b
 
 
@@ -170,3 +170,24 @@ def test_owner_ranking_puts_owners_without_high_risk_first(spark):
     ranking = reports.owner_ranking(churn_score(acc, con, ev, tk, b.AS_OF)).collect()
     assert ranking[0].mrr_em_risco is None
     assert [r.cs_owner for r in ranking] == [None, "Ana Lima"]
+
+
+def test_a_domain_with_most_events_is_split_over_tasks(spark):
+    accounts = spark.createDataFrame([(f"A{i}", f"d{i}.example") for i in range(40)], "account_id string, email_domain string")
+    events = spark.range(0, 40_000, 1, 8).selectExpr("id", "concat('x@d', if(id % 4 = 0, id % 40, 1), '.example') AS admin_email")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        linked = resolve_identity(events, "admin_email", accounts)
+        assert len(linked.collect()) == 40_000
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
